@@ -68,6 +68,11 @@ def instant(value: dt.datetime) -> Column:
     return F.timestamp_micros(F.lit((value - epoch) // dt.timedelta(microseconds=1)))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def wall_clock(ts: Column, zone: str) -> Column:
     """Wall-clock time of an instant in ``zone`` as a timestamp without time zone.
 

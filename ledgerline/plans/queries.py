@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.rules import Rules
-from ledgerline.operators import accounts, adhoc, cadence, enrich, models, reports, staging
-from ledgerline.plans import params
-from ledgerline.plans.ledger_models import frequency
+from ledgerline.operators import (accounts, adhoc, approx, cadence, chat, enrich, ingest, models,
+                                  payees, quality, reports, staging)
+from ledgerline.plans import jobs, params
+from ledgerline.plans.ledger_models import all_models, frequency
 from ledgerline.plans.ledger_models import transactions as build_transactions
-from ledgerline.sources import tables
+from ledgerline.schema import LEDGER_COLUMNS
+from ledgerline.session import run_dir
+from ledgerline.sources import csv_export, envelopes, tables
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +241,153 @@ def recent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
                                      params.ADHOC_END, limit=params.RECENT_LIMIT)
 
 
-def spending_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adhoc.weekly_digest(_raw(spark, data_dir), params.REPORT_AS_OF,
-                               limit=params.PAYEE_LIMIT)
 
+def payee_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payees.payee_name_variants(_raw(spark, data_dir), _rules(spark, data_dir))
+
+
+def payee_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{run_dir(spark, 'payee-correction')}/ledger"
+    jobs.correct_stored_payees(_raw(spark, data_dir), _rules(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def build_ledger_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.build_ledger_models(spark, _raw(spark, data_dir), _rules(spark, data_dir),
+                                    params.REPORT_AS_OF, run_dir(spark, "models"))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_report(
+        all_models(_raw(spark, data_dir), _rules(spark, data_dir), params.REPORT_AS_OF))
+
+
+# Approximate summaries of spending.
+
+def approx_distinct_payees_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_payees_monthly(_spend(spark, data_dir))
+
+
+def approx_top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_payees(_spend(spark, data_dir))
+
+
+def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_spend_quantiles(_spend(spark, data_dir))
+
+
+# Loading landed API payloads.
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_payloads(spark, data_dir)
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return envelopes.applicable(jobs.load_records(_payloads(spark, data_dir), params.LOADED_AT))
+
+
+def read_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return envelopes.read_envelopes(_payloads(spark, data_dir))
+
+
+def conform_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.load_records(_payloads(spark, data_dir), params.LOADED_AT)
+
+
+def select_load_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    records = jobs.load_records(_payloads(spark, data_dir), params.LOADED_AT)
+    return ingest.select_load_window(records, params.LOAD_AS_OF, params.LOAD_DAYS_BACK).select(
+        "payload_id", "position", "id", "budget_id", "date")
+
+
+def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return envelopes.quarantine(_payloads(spark, data_dir))
+
+
+def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unique_violations(_payloads(spark, data_dir), "payload_id")
+
+
+def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_violations(read_envelopes(spark, data_dir), "id").select(
+        "payload_id", "position")
+
+
+def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{run_dir(spark, 'upsert')}/ledger"
+    winners = ingest.latest_records(_records(spark, data_dir))
+    jobs.write_table(ingest.upsert(_raw(spark, data_dir), winners), out)
+    return spark.read.parquet(out).select(*LEDGER_COLUMNS)
+
+
+def upsert_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.upsert_change_log(_raw(spark, data_dir), _records(spark, data_dir))
+
+
+def late_change_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.late_change_backlog(_raw(spark, data_dir), _records(spark, data_dir),
+                                      params.LOAD_AS_OF, params.LOAD_DAYS_BACK)
+
+
+def _load(spark: SparkSession, data_dir: str, full_refresh: bool) -> DataFrame:
+    out = run_dir(spark, "full-refresh" if full_refresh else "incremental-load")
+    ledger = jobs.run_load(spark, _raw(spark, data_dir), _payloads(spark, data_dir), out,
+                           params.LOAD_AS_OF, params.LOADED_AT, params.LOAD_DAYS_BACK,
+                           full_refresh=full_refresh)
+    return ledger.select(*LEDGER_COLUMNS)
+
+
+def ingest_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, full_refresh=False)
+
+
+def ingest_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _load(spark, data_dir, full_refresh=True)
+
+
+def daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{run_dir(spark, 'daily-csv')}/daily_csv"
+    state = ingest.latest_records(_records(spark, data_dir))
+    csv_export.export_daily_csv(spark, state, out, params.LOAD_AS_OF, params.LOAD_DAYS_BACK)
+    return csv_export.read_daily_csv(spark, out)
+
+
+# The chat bot's tables.
+
+def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chat.normalize_chat_events(tables.read_chat_events(spark, data_dir))
+
+
+def normalize_chat_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _questions(spark, data_dir)
+
+
+def extract_payee_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chat.extract_payee_questions(_questions(spark, data_dir))
+
+
+def last_purchase_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    asked = chat.extract_payee_questions(_questions(spark, data_dir))
+    return chat.last_purchase_lookup(_raw(spark, data_dir), asked)
+
+
+def last_purchase_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chat.answer_text(last_purchase_lookup(spark, data_dir))
+
+
+def recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chat.recent_history(tables.read_chat_messages(spark, data_dir),
+                               params.HISTORY_MESSAGES)
+
+
+def chat_conversation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{run_dir(spark, 'history')}/conversation_history"
+    jobs.write_conversation_history(tables.read_chat_messages(spark, data_dir), out,
+                                    params.HISTORY_MESSAGES)
+    return spark.read.parquet(out)
+
+
+def weekly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{run_dir(spark, 'digest')}/weekly_digest"
+    jobs.write_weekly_digest(_raw(spark, data_dir), params.REPORT_AS_OF, out, params.PAYEE_LIMIT)
+    return spark.read.parquet(out)
