@@ -74,9 +74,11 @@ class Rules:
             if r["pattern"] is None:
                 continue
             kinds.setdefault(r["rule_kind"], []).append(r)
+        # A correction without a replacement cannot rewrite a name: it is skipped.
         return cls(
             payee_corrections=[(r["pattern"], r["replacement"])
-                               for r in kinds.get(PAYEE_CORRECTION, [])],
+                               for r in kinds.get(PAYEE_CORRECTION, [])
+                               if r["replacement"] is not None],
             recurring_fee=[r["pattern"] for r in kinds.get(RECURRING_FEE, [])],
             subscription=[r["pattern"] for r in kinds.get(SUBSCRIPTION, [])],
             utility=[r["pattern"] for r in kinds.get(UTILITY, [])],

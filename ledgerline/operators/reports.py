@@ -52,7 +52,7 @@ def week_over_week(weekly: DataFrame) -> DataFrame:
     pct_change = (current - previous) / current; 0 for a zero week even without
     a predecessor; NULL when there is no previous week.
     """
-    w = Window.partitionBy("budget_id").orderBy("first_day_of_week")
+    w = Window.partitionBy("budget_id").orderBy(F.col("first_day_of_week").asc_nulls_last())
     prev = F.lag("total_spend").over(w)
     total = F.col("total_spend")
     change = F.when(total == 0, F.lit(0.0)).otherwise(
