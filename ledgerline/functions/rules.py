@@ -47,11 +47,17 @@ def matches_any(value: Column, patterns: list[str]) -> Column:
 
 
 def first_replacement(value: Column, rules: list[tuple[str, str]]) -> Column:
-    """The replacement of the first matching (pattern, replacement), else the value."""
-    out = value
-    for pattern, replacement in reversed(rules):
-        out = F.when(ilike(value, pattern), F.lit(replacement)).otherwise(out)
-    return out
+    """The replacement of the first matching (pattern, replacement), else the value.
+
+    One flat ``CASE WHEN .. WHEN ..`` whose branches are tried in rule order.
+    """
+    if not rules:
+        return value
+    (pattern, replacement), rest = rules[0], rules[1:]
+    out = F.when(ilike(value, pattern), F.lit(replacement))
+    for pattern, replacement in rest:
+        out = out.when(ilike(value, pattern), F.lit(replacement))
+    return out.otherwise(value)
 
 
 @dataclass(frozen=True)

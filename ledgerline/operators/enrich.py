@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,9 +81,16 @@ def localize_load_time(df: DataFrame) -> DataFrame:
 
 
 def enrich(staged: DataFrame, rules: Rules) -> DataFrame:
-    """One projection over the staged rows; row count and ids are unchanged."""
+    """One projection over the staged rows; row count and ids are unchanged.
+
+    The model is observed (row count and net amount, readable from the query's
+    observed metrics). The observation point is also a plan boundary: filters of
+    downstream models stay above it instead of being rewritten in terms of the
+    raw columns, which would copy the payee-rule chain into every predicate and
+    evaluate it several times per row.
+    """
     date = F.col("date")
-    return staged.select(
+    enriched = staged.select(
         "id", "budget_id", "date",
         *calendar_columns(date),
         *currency_columns(F.col("amount")),
@@ -90,3 +99,6 @@ def enrich(staged: DataFrame, rules: Rules) -> DataFrame:
         *tag_columns(F.col("category_name"), rules),
         local_load_time(F.col("load_timestamp")).alias("load_timestamp_ct"),
     )
+    return enriched.observe(f"transactions_{uuid.uuid4().hex[:8]}",
+                            F.count(F.lit(1)).alias("rows"),
+                            F.sum("amount").alias("net_amount"))

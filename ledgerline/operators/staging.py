@@ -12,8 +12,12 @@ SETTLED = ["cleared", "reconciled"]
 
 
 def plain_apostrophes(payee: Column) -> Column:
-    """U+2018 and U+2019 become an ASCII apostrophe; nothing else changes."""
-    return F.translate(payee, "\u2018\u2019", "''")
+    """U+2018 and U+2019 become an ASCII apostrophe; nothing else changes.
+
+    Two byte-level replacements: several times cheaper per row than ``translate``.
+    """
+    apostrophe = F.lit("'")
+    return F.replace(F.replace(payee, F.lit("\u2018"), apostrophe), F.lit("\u2019"), apostrophe)
 
 
 def corrected_payee(payee: Column, rules: Rules) -> Column:
