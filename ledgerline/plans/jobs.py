@@ -9,6 +9,7 @@ written table rather than from the raw inputs.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,40 +21,38 @@ from ledgerline.plans.ledger_models import MODEL_NAMES, downstream_models
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.sources import csv_export, envelopes
 
-# Row-level models are partitioned by month so monthly readers prune folders.
-MONTH_PARTITIONED = {"transactions", "spend", "income"}
+# Independent models are written by this many concurrent Spark jobs.
+MODEL_THREADS = 4
 
 
 class CheckFailed(RuntimeError):
     """A declared key check found failures; the run stops."""
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """Store a table, replacing an earlier version at the same path."""
+    df.write.mode("overwrite").parquet(path)
 
 
 def build_ledger_models(spark: SparkSession, raw: DataFrame, rules: Rules, as_of,
-                        out_dir: str) -> DataFrame:
+                        out_dir: str, threads: int = MODEL_THREADS) -> DataFrame:
     """Build and store the twelve models, then run the key checks on the stored tables.
 
     The staged and enriched tables are written first and read back, so every
     downstream model scans stored Parquet (pruned to its columns) instead of
-    recomputing the cleaning steps. A failing check raises ``CheckFailed``.
+    recomputing the cleaning steps. The other ten models depend only on those
+    two and are written by concurrent jobs. A failing check raises ``CheckFailed``.
     """
     paths = {name: f"{out_dir}/{name}" for name in MODEL_NAMES}
     write_table(staging.stage(raw, rules), paths["stage_transactions"])
     staged = spark.read.parquet(paths["stage_transactions"])
-    write_table(enrich.enrich(staged, rules), paths["transactions"], ["year_month"])
+    write_table(enrich.enrich(staged, rules), paths["transactions"])
     tx = spark.read.parquet(paths["transactions"])
     models = downstream_models(staged, tx, rules, as_of)
-    for name in MODEL_NAMES:
-        if name in ("stage_transactions", "transactions"):
-            continue
-        write_table(models[name], paths[name],
-                    ["year_month"] if name in MONTH_PARTITIONED else None)
+    rest = [n for n in MODEL_NAMES if n not in ("stage_transactions", "transactions")]
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for done in [pool.submit(write_table, models[n], paths[n]) for n in rest]:
+            done.result()
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
     report = quality.quality_report(stored)
     failed = report.filter(F.col("failures") > 0).collect()
@@ -82,17 +81,19 @@ def run_load(spark: SparkSession, ledger: DataFrame, payloads: DataFrame, out_di
     ``export_path`` (default ``out_dir/daily_csv``). Returns the stored ledger.
     Applying the same payloads and ``loaded_at`` again writes the same table.
     """
-    write_table(envelopes.quarantine(payloads), f"{out_dir}/quarantine")
-    records = envelopes.applicable(load_records(payloads, loaded_at)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    # Bodies are parsed once; the quarantine, the upsert and the export share them.
+    items = envelopes.parse_items(payloads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        write_table(envelopes.rejected_items(items), f"{out_dir}/quarantine")
+        records = envelopes.applicable(
+            envelopes.conform_raw(envelopes.envelope_records(items), loaded_at))
         batch = ingest.select_load_window(records, as_of, days_back, full_refresh)
         write_table(ingest.upsert(ledger, ingest.latest_records(batch)), f"{out_dir}/ledger")
         state = ingest.latest_records(records)
         csv_export.export_daily_csv(spark, state, export_path or f"{out_dir}/daily_csv",
                                     as_of, days_back)
     finally:
-        records.unpersist()
+        items.unpersist()
     return spark.read.parquet(f"{out_dir}/ledger")
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,11 +71,18 @@ def export_daily_csv(spark: SparkSession, state: DataFrame, path: str, as_of,
     """
     days = window_days(as_of, days_back)
     in_window = state.filter(F.col("date").between(F.lit(days[0]), F.lit(days[-1])))
-    rows = csv_rows(in_window)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).partitionBy(*PARTITIONS).csv(path))
-    written = {(r["budget_id"], r["year"], r["month"], r["day"])
-               for r in rows.select(*PARTITIONS).distinct().collect()}
+    # One file per day folder: rows are rebalanced by the partition columns, and
+    # adaptive execution splits a hot budget-day over several tasks. The window's
+    # rows feed both the write and the list of written days.
+    rows = (csv_rows(in_window).hint("rebalance", *PARTITIONS)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("header", True).partitionBy(*PARTITIONS).csv(path))
+        written = {(r["budget_id"], r["year"], r["month"], r["day"])
+                   for r in rows.select(*PARTITIONS).distinct().collect()}
+    finally:
+        rows.unpersist()
     stale = []
     for folder in _existing_day_folders(spark, path, days):
         parts = dict(seg.split("=", 1) for seg in folder.rsplit("/", 4)[1:])

@@ -37,20 +37,39 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
                     parsed.getField("data").getField("transactions").alias("transactions")))
 
 
+def parse_items(payloads: DataFrame) -> DataFrame:
+    """One row per transaction object, plus one row per invalid body.
+
+    Columns: payload_id, budget_id, fetched_at, ``invalid`` (the body has no
+    transactions array), ``position`` (NULL for an invalid body or an empty
+    array) and ``tx``, the typed object. Both the records and the quarantine
+    derive from this, so a load parses each body once.
+    """
+    return (parse_bodies(payloads)
+            .select("payload_id", "budget_id", "fetched_at",
+                    F.col("transactions").isNull().alias("invalid"),
+                    F.posexplode_outer("transactions").alias("position", "tx"))
+            .withColumn("position", F.col("position").cast("int")))
+
+
+FIELDS_AS_SENT = ["id", "date", "amount", "memo", "cleared", "approved", "flag_color",
+                  "flag_name", "account_id", "account_name", "payee_id", "payee_name",
+                  "category_id", "category_name", "transfer_account_id",
+                  "transfer_transaction_id", "matched_transaction_id", "import_id",
+                  "import_payee_name", "import_payee_name_original",
+                  "debt_transaction_type", "deleted", "subtransactions"]
+
+
+def envelope_records(items: DataFrame) -> DataFrame:
+    """The transaction objects of ``parse_items``, one typed column per field."""
+    return (items.filter(F.col("position").isNotNull())
+            .select("payload_id", "budget_id", "fetched_at", "position",
+                    *[F.col("tx").getField(f).alias(f) for f in FIELDS_AS_SENT]))
+
+
 def read_envelopes(payloads: DataFrame) -> DataFrame:
     """One row per transaction object of every valid body, typed by the schema."""
-    exploded = (parse_bodies(payloads)
-                .select("payload_id", "budget_id", "fetched_at",
-                        F.posexplode("transactions").alias("position", "tx")))
-    fields = ["id", "date", "amount", "memo", "cleared", "approved", "flag_color",
-              "flag_name", "account_id", "account_name", "payee_id", "payee_name",
-              "category_id", "category_name", "transfer_account_id",
-              "transfer_transaction_id", "matched_transaction_id", "import_id",
-              "import_payee_name", "import_payee_name_original",
-              "debt_transaction_type", "deleted", "subtransactions"]
-    return exploded.select("payload_id", "budget_id", "fetched_at",
-                           F.col("position").cast("int").alias("position"),
-                           *[F.col("tx").getField(f).alias(f) for f in fields])
+    return envelope_records(parse_items(payloads))
 
 
 def conform_raw(envelopes: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -79,23 +98,21 @@ def applicable_records(payloads: DataFrame, loaded_at: dt.datetime) -> DataFrame
     return applicable(conform_raw(read_envelopes(payloads), loaded_at))
 
 
-def quarantine(payloads: DataFrame) -> DataFrame:
-    """Rejected bodies and records with the reason.
+def rejected_items(items: DataFrame) -> DataFrame:
+    """Rejected bodies and records of ``parse_items``, with the reason.
 
     ``invalid_body`` (position NULL) for a body without a transactions array;
     ``null_id`` for an object without id; otherwise ``bad_date`` for an object
     whose date is absent, malformed or not a real calendar date.
     """
-    # One pass: an invalid body explodes to a single row with a NULL position.
-    items = (parse_bodies(payloads)
-             .select("payload_id", "budget_id", "fetched_at",
-                     F.col("transactions").isNull().alias("invalid"),
-                     F.posexplode_outer("transactions").alias("position", "tx")))
     reason = (F.when(F.col("invalid"), F.lit("invalid_body"))
               .when(F.col("position").isNull(), F.lit(None))
               .when(F.col("tx.id").isNull(), F.lit("null_id"))
               .when(parse_iso_date(F.col("tx.date")).isNull(), F.lit("bad_date")))
-    return (items.select("payload_id", "budget_id", "fetched_at",
-                         F.col("position").cast("int").alias("position"),
+    return (items.select("payload_id", "budget_id", "fetched_at", "position",
                          reason.cast("string").alias("reason"))
             .filter(F.col("reason").isNotNull()))
+
+
+def quarantine(payloads: DataFrame) -> DataFrame:
+    return rejected_items(parse_items(payloads))
