@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
@@ -61,21 +61,22 @@ def average_gap(freq: DataFrame, as_of) -> DataFrame:
 def next_projected_date(freq: DataFrame, as_of) -> DataFrame:
     """Each category's latest purchases (ties kept) with date plus the mean gap.
 
-    One aggregation gives the latest date and mean gap per category; joining it
-    back keeps the rows on that date. No task sorts a whole category.
+    The latest rows are a ``rank() == 1`` top-k, which Spark limits on the map
+    side before the shuffle, and the mean gap a partial aggregation; the join
+    combines two tables of a few rows per category.
     """
     recent = freq.filter(F.col("date") >= _forecast_cutoff(as_of))
-    per_cat = (recent.groupBy("budget_id", "category_name")
-               .agg(F.avg(F.col("days_between").cast("double")).alias("avg_days_between"),
-                    F.max("date").alias("__latest")))
-    latest = recent.join(per_cat, ["budget_id", "category_name"]) \
-        .filter(F.col("date") == F.col("__latest"))
+    series = ["budget_id", "category_name"]
+    latest = (recent.withColumn("rnk", F.rank().over(
+        Window.partitionBy(*series).orderBy(F.col("date").desc())))
+        .filter(F.col("rnk") == 1))
+    gaps = average_gap(freq, as_of)
     projected = F.when(F.col("avg_days_between").isNotNull(),
                        add_fractional_days(F.col("date"), F.col("avg_days_between")))
-    return latest.select("id", "budget_id", "date", "last_date", "days_between",
-                         "months_between", "category_name", "amount", "amount_spent",
-                         "avg_days_between", projected.alias("next_projected_date"),
-                         F.lit(1).alias("rnk"))
+    return latest.join(gaps, series).select(
+        "id", "budget_id", "date", "last_date", "days_between", "months_between",
+        "category_name", "amount", "amount_spent", "avg_days_between",
+        projected.alias("next_projected_date"), F.col("rnk").cast("int").alias("rnk"))
 
 
 def utility_rows(tx: DataFrame, rules: Rules) -> DataFrame:
