@@ -38,6 +38,8 @@ QUERY_SQL = {
     "rpt_weekly_spend": "weekly_spend_report",
     "category_month_spend": "category_month_spend",
     "fee_subscription_monthly": "fee_subscription_monthly",
+    "payee_month_spend": "payee_month_spend",
+    "transfer_pairs": "transfer_pairs",
     "account_lifetime": "account_lifetime",
     "account_current_month": "account_current_month",
     "group_totals": "account_payee_totals",

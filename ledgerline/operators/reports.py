@@ -89,6 +89,15 @@ def category_month_spend(spend: DataFrame) -> DataFrame:
                     "total_spend", "transaction_count"))
 
 
+def payee_month_spend(spend: DataFrame) -> DataFrame:
+    """Spend and row count per budget, month and exact (corrected) payee name."""
+    return (spend.groupBy("budget_id", "year_month", "first_day_of_month", "payee_name")
+            .agg(money.money_sum(F.col("amount_spent")).alias("total_spend"),
+                 F.count(F.lit(1)).alias("transaction_count"))
+            .select("budget_id", "year_month", "first_day_of_month", "payee_name",
+                    "total_spend", "transaction_count"))
+
+
 def fee_subscription_monthly(spend_tagged: DataFrame) -> DataFrame:
     """Monthly spend per tag; a row can count in several sums; 0.00 when none."""
     zero = F.lit(0).cast(money.MODEL_SUM)

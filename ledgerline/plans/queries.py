@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.rules import Rules
 from ledgerline.operators import (accounts, adhoc, approx, cadence, chat, enrich, ingest, models,
-                                  payees, quality, reports, staging)
+                                  payees, quality, reports, staging, transfers)
 from ledgerline.plans import jobs, params
 from ledgerline.plans.ledger_models import all_models, frequency
 from ledgerline.plans.ledger_models import transactions as build_transactions
@@ -133,6 +133,14 @@ def category_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_month_spend(_spend(spark, data_dir))
 
 
+def payee_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.payee_month_spend(_spend(spark, data_dir))
+
+
+def transfer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transfers.transfer_pairs(_raw(spark, data_dir))
+
+
 def fee_subscription_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = _tx(spark, data_dir)
     return reports.fee_subscription_monthly(tx.filter(models.is_spend()))

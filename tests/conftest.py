@@ -8,11 +8,12 @@ import time
 
 import pytest
 
+from ledgerline.session import build_session
+
+# Python-side timestamps are rendered in UTC, like the Spark session.
 os.environ.setdefault("TZ", "UTC")
 time.tzset()
 
-from ledgerline.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
