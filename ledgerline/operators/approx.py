@@ -21,7 +21,7 @@ HEAVY_HITTER_SHARE = 0.05
 
 def approx_distinct_payees_monthly(spend: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct exact payee names per budget and month of spend rows."""
-    return (spend.groupBy("budget_id", "year_month")
+    return (spend.filter(F.col("date").isNotNull()).groupBy("budget_id", "year_month")
             .agg(F.approx_count_distinct("payee_name", rsd).cast("double")
                  .alias("approx_distinct_payees")))
 

@@ -71,6 +71,9 @@ QUERY_SQL = {
     "normalize_chat_events": "chat_questions",
     "extract_payee_questions": "last_purchase_questions",
     "last_purchase_lookup": "last_purchase_matches",
+    "last_purchase_answers": "last_purchase_answers",
+    "quality_report": "key_checks",
+    "build_ledger_models": "key_checks",
 }
 
 

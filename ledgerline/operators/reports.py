@@ -1,6 +1,8 @@
 """Monthly and weekly reports over the spend and income models.
 
 Every grouping leads with ``budget_id`` so that many ledgers run in one job.
+Rows without a date belong to no month or week, so periodic reports leave them
+out: report keys are never NULL and weekly totals add up to monthly totals.
 Aggregations are partial (map-side) sums; the weekly window runs over weekly
 totals, at most one row per budget and week, never over row-level data.
 """
@@ -14,16 +16,20 @@ from ledgerline.functions import money
 from ledgerline.operators.ranking import top_per_group
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("date").isNotNull())
+
+
 def rpt_spend(spend: DataFrame) -> DataFrame:
     """Monthly spend: sum of per-row rounded amount_spent."""
-    return (spend.groupBy("budget_id", "year_month", "first_day_of_month")
+    return (dated(spend).groupBy("budget_id", "year_month", "first_day_of_month")
             .agg(money.money_sum(F.col("amount_spent")).alias("total_spend"))
             .select("budget_id", "first_day_of_month", "year_month", "total_spend"))
 
 
 def rpt_income(income: DataFrame) -> DataFrame:
     """Monthly income: sum of per-row rounded amount."""
-    return (income.groupBy("budget_id", "year_month", "first_day_of_month")
+    return (dated(income).groupBy("budget_id", "year_month", "first_day_of_month")
             .agg(money.money_sum(F.col("amount")).alias("total_income"))
             .select("budget_id", "first_day_of_month", "year_month", "total_income"))
 
@@ -42,7 +48,7 @@ def rpt_savings(monthly_income: DataFrame, monthly_spend: DataFrame) -> DataFram
 
 
 def weekly_totals(spend: DataFrame) -> DataFrame:
-    return (spend.groupBy("budget_id", "first_day_of_week")
+    return (dated(spend).groupBy("budget_id", "first_day_of_week")
             .agg(money.money_sum(F.col("amount_spent")).alias("total_spend")))
 
 
@@ -64,7 +70,7 @@ def week_over_week(weekly: DataFrame) -> DataFrame:
 
 def top_payee_per_week(spend: DataFrame) -> DataFrame:
     """The payee with the largest weekly spend; ties by name in code-point order."""
-    per_payee = (spend.filter(F.col("payee_name").isNotNull())
+    per_payee = (dated(spend).filter(F.col("payee_name").isNotNull())
                  .groupBy("budget_id", "first_day_of_week", "payee_name")
                  .agg(money.money_sum(F.col("amount_spent")).alias("top_payee_spend")))
     top = top_per_group(per_payee, ["budget_id", "first_day_of_week"],
@@ -82,7 +88,7 @@ def rpt_weekly_spend(spend: DataFrame) -> DataFrame:
 
 
 def category_month_spend(spend: DataFrame) -> DataFrame:
-    return (spend.groupBy("budget_id", "year_month", "first_day_of_month", "category_name")
+    return (dated(spend).groupBy("budget_id", "year_month", "first_day_of_month", "category_name")
             .agg(money.money_sum(F.col("amount_spent")).alias("total_spend"),
                  F.count(F.lit(1)).alias("transaction_count"))
             .select("budget_id", "year_month", "first_day_of_month", "category_name",
@@ -91,7 +97,7 @@ def category_month_spend(spend: DataFrame) -> DataFrame:
 
 def payee_month_spend(spend: DataFrame) -> DataFrame:
     """Spend and row count per budget, month and exact (corrected) payee name."""
-    return (spend.groupBy("budget_id", "year_month", "first_day_of_month", "payee_name")
+    return (dated(spend).groupBy("budget_id", "year_month", "first_day_of_month", "payee_name")
             .agg(money.money_sum(F.col("amount_spent")).alias("total_spend"),
                  F.count(F.lit(1)).alias("transaction_count"))
             .select("budget_id", "year_month", "first_day_of_month", "payee_name",
@@ -106,7 +112,7 @@ def fee_subscription_monthly(spend_tagged: DataFrame) -> DataFrame:
         return F.coalesce(money.money_sum(
             F.when(F.col(column) == tag, F.col("amount_spent"))), zero)
 
-    return (spend_tagged.groupBy("budget_id", "year_month")
+    return (dated(spend_tagged).groupBy("budget_id", "year_month")
             .agg(tagged_sum("fee_category", "recurring fees").alias("recurring_fee_spend"),
                  tagged_sum("subscription_category", "subscription").alias("subscription_spend"),
                  tagged_sum("credit_card_fee_category", "credit card fee")

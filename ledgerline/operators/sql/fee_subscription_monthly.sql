@@ -7,4 +7,4 @@ SELECT budget_id, year_month,
     AS subscription_spend,
   CAST(coalesce(sum(CASE WHEN credit_card_fee_category = 'credit card fee' THEN amount_spent END), 0) AS DECIMAL(28,2))
     AS credit_card_fee_spend
-FROM spend GROUP BY ALL
+FROM spend WHERE date IS NOT NULL GROUP BY ALL

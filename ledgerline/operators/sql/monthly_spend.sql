@@ -1,4 +1,4 @@
 -- Monthly spend per budget.
 WITH /*enriched_transactions*/
 SELECT budget_id, first_day_of_month, year_month, CAST(sum(amount_spent) AS DECIMAL(28,2)) AS total_spend
-FROM spend GROUP BY budget_id, first_day_of_month, year_month
+FROM spend WHERE date IS NOT NULL GROUP BY budget_id, first_day_of_month, year_month

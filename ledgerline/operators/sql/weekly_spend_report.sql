@@ -1,12 +1,12 @@
 -- Weekly report: spend, previous active week, change and top payee.
 WITH /*enriched_transactions*/,
 w AS (SELECT budget_id, first_day_of_week, CAST(sum(amount_spent) AS DECIMAL(28,2)) AS total_spend
-      FROM spend GROUP BY ALL),
+      FROM spend WHERE date IS NOT NULL GROUP BY ALL),
 l AS (SELECT *, lag(total_spend) OVER (PARTITION BY budget_id ORDER BY first_day_of_week)
         AS previous_week_spend FROM w),
 p AS (SELECT budget_id, first_day_of_week, payee_name,
              CAST(sum(amount_spent) AS DECIMAL(28,2)) AS top_payee_spend
-      FROM spend WHERE payee_name IS NOT NULL GROUP BY ALL),
+      FROM spend WHERE payee_name IS NOT NULL AND date IS NOT NULL GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY budget_id, first_day_of_week
                                    ORDER BY top_payee_spend DESC NULLS LAST, payee_name) AS rn FROM p)
 SELECT l.budget_id, l.first_day_of_week, l.total_spend, l.previous_week_spend,
