@@ -73,8 +73,9 @@ class Rules:
     @classmethod
     def from_table(cls, rules: DataFrame) -> "Rules":
         """Read a match_rules table (configuration, not data) into ordered lists."""
-        rows = (rules.select("rule_kind", "rule_order", "rule_id", "pattern", "replacement")
-                .orderBy("rule_kind", "rule_order", "rule_id").collect())
+        rows = rules.select("rule_kind", "rule_order", "rule_id", "pattern",
+                            "replacement").collect()
+        rows.sort(key=lambda r: (r["rule_kind"] or "", r["rule_order"], r["rule_id"]))
         kinds: dict[str, list] = {}
         for r in rows:
             if r["pattern"] is None:

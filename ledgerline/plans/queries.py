@@ -29,8 +29,8 @@ def _rules(spark: SparkSession, data_dir: str) -> Rules:
     return tables.read_rules(spark, data_dir)
 
 
-def _tx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_transactions(_raw(spark, data_dir), _rules(spark, data_dir))
+def _tx(spark: SparkSession, data_dir: str, rules: Rules | None = None) -> DataFrame:
+    return build_transactions(_raw(spark, data_dir), rules or _rules(spark, data_dir))
 
 
 def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _freq(spark: SparkSession, data_dir: str) -> DataFrame:
-    return frequency(_tx(spark, data_dir), _rules(spark, data_dir))
+    rules = _rules(spark, data_dir)
+    return frequency(_tx(spark, data_dir, rules), rules)
 
 
 # Staging and enrichment steps, each over the whole raw ledger.
@@ -193,11 +194,13 @@ def account_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cadence models.
 
 def select_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cadence.select_categories(_tx(spark, data_dir), _rules(spark, data_dir).frequency)
+    rules = _rules(spark, data_dir)
+    return cadence.select_categories(_tx(spark, data_dir, rules), rules.frequency)
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    tracked = cadence.select_categories(_tx(spark, data_dir), _rules(spark, data_dir).frequency)
+    rules = _rules(spark, data_dir)
+    tracked = cadence.select_categories(_tx(spark, data_dir, rules), rules.frequency)
     return cadence.purchase_gaps(tracked).select(
         "id", "budget_id", "category_name", "date", "last_date", "days_between")
 
@@ -215,7 +218,8 @@ def next_projected_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def utilities_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cadence.utilities_changes(_tx(spark, data_dir), _rules(spark, data_dir))
+    rules = _rules(spark, data_dir)
+    return cadence.utilities_changes(_tx(spark, data_dir, rules), rules)
 
 
 # Ad-hoc queries of the chat bot.
