@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import instant, parse_iso_date
 from ledgerline.schema import ENVELOPE, LEDGER_COLUMNS
 
-ORDER_KEYS = ["fetched_at", "payload_id", "position"]
-
-
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload id; copies landed more than once are identical rows."""
     return payloads.dropDuplicates(["payload_id"])
@@ -94,10 +91,6 @@ def applicable(records: DataFrame) -> DataFrame:
     return records.filter(F.col("id").isNotNull() & F.col("date").isNotNull())
 
 
-def applicable_records(payloads: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    return applicable(conform_raw(read_envelopes(payloads), loaded_at))
-
-
 def rejected_items(items: DataFrame) -> DataFrame:
     """Rejected bodies and records of ``parse_items``, with the reason.
 

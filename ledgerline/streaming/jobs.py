@@ -31,16 +31,21 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = spark.readStream.schema(schema.PAYLOADS).parquet(
         table_stream_path(data_dir, tables.PAYLOADS))
     initial = tables.read_ledger(spark, data_dir)
-    run_payload_stream(spark, payloads, initial, f"{out}/ledger", f"{out}/checkpoint",
+    run_payload_stream(spark, payloads, f"{out}/ledger", f"{out}/checkpoint",
                        params.LOAD_DAYS_BACK)
     return current_ledger(spark, f"{out}/ledger", initial)
 
 
-def weekly_report_writer(rules, report_root: str):
-    """After each ledger version, rewrite the weekly report from it."""
+def weekly_report(ledger: DataFrame, rules) -> DataFrame:
+    return reports.rpt_weekly_spend(spend(transactions(ledger, rules)))
+
 
-    def write(ledger: DataFrame, batch_id: int) -> None:
-        report = reports.rpt_weekly_spend(spend(transactions(ledger, rules)))
+def weekly_report_writer(spark: SparkSession, root: str, initial: DataFrame, rules,
+                         report_root: str):
+    """After each micro-batch, rewrite the weekly report from the current ledger."""
+
+    def write(batch_id: int) -> None:
+        report = weekly_report(current_ledger(spark, root, initial), rules)
         report.write.mode("overwrite").parquet(f"{report_root}/batch={batch_id:010d}")
 
     return write
@@ -52,11 +57,11 @@ def stream_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = spark.readStream.schema(schema.PAYLOADS).parquet(
         table_stream_path(data_dir, tables.PAYLOADS))
     initial = tables.read_ledger(spark, data_dir)
-    run_payload_stream(spark, payloads, initial, f"{out}/ledger", f"{out}/checkpoint",
-                       params.LOAD_DAYS_BACK,
-                       after_write=weekly_report_writer(rules, f"{out}/report"))
-    ledger = current_ledger(spark, f"{out}/ledger", initial)
-    return reports.rpt_weekly_spend(spend(transactions(ledger, rules)))
+    root = f"{out}/ledger"
+    run_payload_stream(spark, payloads, root, f"{out}/checkpoint", params.LOAD_DAYS_BACK,
+                       after_write=weekly_report_writer(spark, root, initial, rules,
+                                                        f"{out}/report"))
+    return weekly_report(current_ledger(spark, root, initial), rules)
 
 
 def stream_chat_events(spark: SparkSession, data_dir: str) -> DataFrame:

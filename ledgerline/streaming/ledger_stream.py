@@ -3,18 +3,18 @@
 Each micro-batch of landed payload rows is validated and reduced to one winner
 per id (last by ``fetched_at``, ``payload_id``, ``position``), restricted to
 records dated on or after the payload's own fetch date minus the lookback. The
-winners are merged into the latest stored ledger version: a winner replaces the
-stored row unless the stored row came from a later record, so an old payload
-arriving late never overwrites newer data, and the result does not depend on
-arrival order, batch sizes or repeated landings.
-
-The ledger is stored as one Parquet version per micro-batch,
-``<root>/batch=<id>``, written whole and marked complete by Spark's
-``_SUCCESS`` file. A batch always reads the latest complete version with a
-smaller id, so a batch replayed after a restart rewrites the same version from
-the same input: replays are idempotent and the checkpoint gives exactly-once
-progress. Plain Parquet has no MERGE, so each batch rewrites the ledger; the
-anti-join and union shuffle it once per batch.
+winners, with that order as their provenance, are appended to a change log as
+one folder per micro-batch, ``<root>/changes/batch=<id>``. A replayed batch
+rewrites its own folder from the same input, so together with the checkpoint a
+restart neither loses nor repeats a batch, and each batch's work is
+proportional to the batch, not to the ledger.
+
+The current ledger is the initial ledger with, for every id in the log, the
+change with the latest provenance: one aggregation over the log and one
+anti-join plus union with the base. Taking the latest provenance makes the
+result independent of arrival order, batch sizes and repeated landings, and an
+old payload arriving late never overwrites newer data. ``compact`` folds the
+log into a new base table when the log has grown.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.sources import envelopes
 
 PROVENANCE = ["src_fetched_at", "src_payload_id", "src_position"]
-VERSION_PREFIX = "batch="
+BATCH_PREFIX = "batch="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,36 +40,22 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def complete_versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the ledger versions under ``root`` whose write completed."""
-    jvm, p, fs = _fs(spark, root)
+def change_path(root: str, batch_id: int) -> str:
+    return f"{root}/changes/{BATCH_PREFIX}{batch_id:010d}"
+
+
+def complete_changes(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the change log whose write completed (Spark's ``_SUCCESS`` marker)."""
+    jvm, p, fs = _fs(spark, f"{root}/changes")
     if not fs.exists(p):
         return []
-    ids = []
+    done = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                ids.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(ids)
-
-
-def version_path(root: str, batch_id: int) -> str:
-    return f"{root}/{VERSION_PREFIX}{batch_id:010d}"
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    ids = [i for i in complete_versions(spark, root) if before is None or i < before]
-    return version_path(root, ids[-1]) if ids else None
-
-
-def with_provenance(ledger: DataFrame) -> DataFrame:
-    """An initial ledger: its rows predate every record, so provenance is NULL."""
-    return ledger.select(*LEDGER_COLUMNS,
-                         F.lit(None).cast("timestamp").alias("src_fetched_at"),
-                         F.lit(None).cast("bigint").alias("src_payload_id"),
-                         F.lit(None).cast("int").alias("src_position"))
+        if status.isDirectory() and name.startswith(BATCH_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(f"{root}/changes/{name}")
+    return sorted(done)
 
 
 def batch_winners(payloads: DataFrame, applied_at: dt.datetime,
@@ -86,50 +72,49 @@ def batch_winners(payloads: DataFrame, applied_at: dt.datetime,
                           F.col("position").alias("src_position"))
 
 
-def merge_newer(current: DataFrame, winners: DataFrame) -> DataFrame:
-    """Winners replace stored rows unless the stored row came from a later record."""
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """One row per id: the change with the latest provenance."""
+    row = F.struct(*[F.col(c) for c in LEDGER_COLUMNS if c != "id"])
     order = F.struct(*[F.col(c) for c in PROVENANCE])
-    stored = current.select("id", order.alias("__stored"))
-    incoming = winners.withColumn("__incoming", order)
-    accepted = (incoming.join(stored, "id", "left")
-                .filter(F.col("__stored").isNull() | (F.col("__incoming") > F.col("__stored")))
-                .drop("__stored", "__incoming"))
-    kept = current.join(accepted.select("id"), "id", "left_anti")
-    return kept.unionByName(accepted)
+    return (changes.groupBy("id").agg(F.max_by(row, order).alias("__c"))
+            .select("id", "__c.*"))
 
 
-def apply_payload_batches(spark: SparkSession, initial: DataFrame, root: str,
-                          days_back: int = 14,
-                          after_write: Callable[[DataFrame, int], None] | None = None):
-    """A ``foreachBatch`` function that merges each micro-batch into a new version."""
+def current_ledger(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
+    """The initial ledger with every logged change applied."""
+    paths = complete_changes(spark, root)
+    if not paths:
+        return initial.select(*LEDGER_COLUMNS)
+    changes = spark.read.parquet(*paths)
+    return ingest.upsert(initial, latest_changes(changes))
+
+
+def compact(spark: SparkSession, root: str, initial: DataFrame, out_path: str) -> None:
+    """Write the current ledger as a new base table (start a new log against it)."""
+    current_ledger(spark, root, initial).write.mode("overwrite").parquet(out_path)
+
+
+def apply_payload_batches(spark: SparkSession, root: str, days_back: int = 14,
+                          after_write: Callable[[int], None] | None = None):
+    """A ``foreachBatch`` function that logs each micro-batch's winners."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, root, before=batch_id)
-        current = spark.read.parquet(previous) if previous else with_provenance(initial)
         applied_at = dt.datetime.now(dt.timezone.utc)
         winners = batch_winners(batch, applied_at, days_back)
-        out = version_path(root, batch_id)
-        merge_newer(current, winners).write.mode("overwrite").parquet(out)
+        winners.write.mode("overwrite").parquet(change_path(root, batch_id))
         if after_write is not None:
-            after_write(spark.read.parquet(out), batch_id)
+            after_write(batch_id)
 
     return apply
 
 
-def run_payload_stream(spark: SparkSession, payloads: DataFrame, initial: DataFrame,
-                       root: str, checkpoint: str, days_back: int = 14,
-                       after_write: Callable[[DataFrame, int], None] | None = None) -> None:
+def run_payload_stream(spark: SparkSession, payloads: DataFrame, root: str,
+                       checkpoint: str, days_back: int = 14,
+                       after_write: Callable[[int], None] | None = None) -> None:
     """Process everything landed so far, then stop (``availableNow``)."""
     query = (payloads.writeStream
-             .foreachBatch(apply_payload_batches(spark, initial, root, days_back, after_write))
+             .foreachBatch(apply_payload_batches(spark, root, days_back, after_write))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-
-
-def current_ledger(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
-    """The latest complete ledger version (the initial ledger before any batch)."""
-    latest = latest_version(spark, root)
-    ledger = spark.read.parquet(latest) if latest else with_provenance(initial)
-    return ledger.select(*LEDGER_COLUMNS)

@@ -14,7 +14,7 @@ from ledgerline import schema
 from ledgerline.operators.chat import normalize_chat_events
 from ledgerline.schema import TRANSACTION_FIELDS
 from ledgerline.streaming.chat_stream import run_chat_stream
-from ledgerline.streaming.ledger_stream import current_ledger, run_payload_stream
+from ledgerline.streaming.ledger_stream import compact, current_ledger, run_payload_stream
 from tests import brute
 from tests.conftest import data_root
 
@@ -48,14 +48,18 @@ def _run_ledger_stream(spark, d, seed, per_file, max_files):
     def run():
         stream = (spark.readStream.schema(schema.PAYLOADS)
                   .option("maxFilesPerTrigger", max_files).parquet(landing))
-        run_payload_stream(spark, stream, initial, f"{work}/ledger", f"{work}/checkpoint")
+        run_payload_stream(spark, stream, f"{work}/ledger", f"{work}/checkpoint")
 
     _land(table, order[:half], landing, "first", per_file)
     run()
     # Restart from the checkpoint after more files land, one of them a repeat.
     _land(table, order[half:] + order[:3], landing, "second", per_file)
     run()
-    return {r["id"]: r for r in current_ledger(spark, f"{work}/ledger", initial).collect()}
+    current = current_ledger(spark, f"{work}/ledger", initial)
+    compact(spark, f"{work}/ledger", initial, f"{work}/base")
+    base = spark.read.parquet(f"{work}/base")
+    assert base.exceptAll(current).count() == 0 and current.exceptAll(base).count() == 0
+    return {r["id"]: r for r in current.collect()}
 
 
 def test_payload_stream_is_order_and_restart_independent(spark):
