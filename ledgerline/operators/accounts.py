@@ -5,11 +5,14 @@ not transfer, so figures are net outflow (income, interest and starting balances
 count). Accounts are keyed by (budget_id, account_id, account_name): a renamed
 account is two groups, and NULL key values form groups of their own.
 
-Plan shape: one fused aggregation gives the lifetime and current-month figures;
-one aggregation per (account, payee) feeds both payee rankings; one per
-(account, category) feeds both category rankings; the latest row is a top-1.
-Rankings are ``row_number() == 1`` windows, which Spark pre-limits before the
-shuffle, and the joins combine tables with one row per account.
+Plan shape of ``card_usage``: usage rows are pre-aggregated once to (account,
+payee, category), carrying sums, counts, first and last dates and each group's
+latest row. That aggregate, far smaller than the ledger, is written once as a
+table in a run folder under the shared checkpoint folder and every per-account
+table is derived from it, so the ledger is scanned once and a lost executor
+never forces a rescan. Rankings are
+``row_number() == 1`` windows, which Spark pre-limits before the shuffle, and
+the joins combine tables with one row per account.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions import money
 from ledgerline.functions.dates import as_date
 from ledgerline.operators.ranking import top_per_group
+from ledgerline.session import run_dir
 
 ACCOUNT = ["budget_id", "account_id", "account_name"]
 
@@ -142,21 +146,63 @@ CARD_USAGE_COLUMNS = [
 ]
 
 
+def _latest_key() -> Column:
+    """Orders rows latest first (NULL dates last), ties by id: smallest key wins."""
+    days = F.unix_date(F.col("date"))
+    return F.struct(F.coalesce(-days, F.lit(2**31 - 1)).alias("d"), F.col("id").alias("i"))
+
+
+def usage_summary(usage: DataFrame, as_of) -> DataFrame:
+    """Usage rows pre-aggregated to (account, payee, category)."""
+    in_month = _in_month(as_of)
+    # The ordering key leads the struct, so the smallest struct is the latest row.
+    latest = F.struct(_latest_key().alias("k"), F.col("payee_name"), F.col("amount_spent"),
+                      F.col("date"))
+    return usage.groupBy(*ACCOUNT, "payee_name", "category_name").agg(
+        money.money_sum(F.col("amount_spent")).alias("s"),
+        F.count(F.lit(1)).alias("c"),
+        money.money_sum(F.when(in_month, F.col("amount_spent"))).alias("ms"),
+        F.count(F.when(in_month, F.lit(1))).alias("mc"),
+        F.max("date").alias("last"), F.min("date").alias("first"),
+        F.min(latest).alias("lt"))
+
+
 def card_usage(tx: DataFrame, as_of) -> DataFrame:
     """One row per account group of the lifetime figures with its top and last values.
 
     Groups with a NULL account_id or account_name keep their lifetime figures,
     match none of the per-account tables, and report 0 for the current month.
     """
-    usage = usage_rows(tx)
-    figures = account_figures(usage, as_of)
-    payees = group_totals(usage)
-    cats = category_totals(usage, as_of)
+    spark = tx.sparkSession
+    path = f"{run_dir(spark, 'account-usage')}/summary"
+    usage_summary(usage_rows(tx), as_of).write.parquet(path)
+    summary = spark.read.parquet(path)
+    figures = summary.groupBy(*ACCOUNT).agg(
+        money.money_sum(F.col("s")).alias("total_lifetime_spend"),
+        F.sum("c").alias("total_lifetime_transaction_count"),
+        F.max("last").alias("last_used_date"), F.min("first").alias("first_used_date"),
+        money.money_sum(F.col("ms")).alias("current_month_spend"),
+        F.sum("mc").alias("current_month_transaction_count"),
+        F.min("lt").alias("lt"),
+    ).withColumn("days_since_last_use",
+                 F.datediff(F.lit(as_date(as_of)), F.col("last_used_date")))
+    latest = figures.select(*ACCOUNT,
+                            F.col("lt.payee_name").alias("last_transaction_payee_name"),
+                            F.col("lt.amount_spent").alias("last_transaction_amount"),
+                            F.col("lt.date").alias("last_transaction_date"))
+    payees = (summary.filter(F.col("payee_name").isNotNull())
+              .groupBy(*ACCOUNT, "payee_name")
+              .agg(money.money_sum(F.col("s")).alias("total_spend"),
+                   F.sum("c").alias("transaction_count")))
+    cats = (summary.filter(F.col("category_name").isNotNull())
+            .groupBy(*ACCOUNT, "category_name")
+            .agg(money.money_sum(F.col("s")).alias("total_spend"),
+                 money.money_sum(F.col("ms")).alias("month_spend"),
+                 F.sum("mc").alias("month_count")))
     keyed = F.col("account_id").isNotNull() & F.col("account_name").isNotNull()
     out = figures
-    for part in (top_payee_by_spend(payees), top_payee_by_count(payees),
-                 last_transaction(usage), top_category_all_time(cats),
-                 top_category_current_month(cats)):
+    for part in (top_payee_by_spend(payees), top_payee_by_count(payees), latest,
+                 top_category_all_time(cats), top_category_current_month(cats)):
         out = out.join(part, ACCOUNT, "left")
     # Figures were fused into one pass; an unkeyed group reports 0 for the month.
     month_spend = F.coalesce(F.col("current_month_spend"), F.lit(0).cast(money.MODEL_SUM))
