@@ -52,6 +52,19 @@ def downstream_models(staged: DataFrame, tx: DataFrame, rules: Rules,
     }
 
 
+def checked_models(tx: DataFrame) -> dict[str, DataFrame]:
+    """The six models that carry declared key checks, from the transactions model."""
+    spend = models.spend(tx)
+    income = models.income(tx)
+    monthly_spend = reports.rpt_spend(spend)
+    monthly_income = reports.rpt_income(income)
+    return {
+        "transactions": tx, "spend": spend, "income": income,
+        "rpt_spend": monthly_spend, "rpt_income": monthly_income,
+        "rpt_savings": reports.rpt_savings(monthly_income, monthly_spend),
+    }
+
+
 def all_models(raw: DataFrame, rules: Rules, as_of) -> dict[str, DataFrame]:
     staged = staging.stage(raw, rules)
     return downstream_models(staged, enrich.enrich(staged, rules), rules, as_of)

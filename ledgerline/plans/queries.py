@@ -14,7 +14,7 @@ from ledgerline.functions.rules import Rules
 from ledgerline.operators import (accounts, adhoc, approx, cadence, chat, enrich, ingest, models,
                                   payees, quality, reports, staging, transfers)
 from ledgerline.plans import jobs, params
-from ledgerline.plans.ledger_models import all_models, frequency
+from ledgerline.plans.ledger_models import checked_models, frequency
 from ledgerline.plans.ledger_models import transactions as build_transactions
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.session import run_dir
@@ -270,8 +270,10 @@ def build_ledger_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_report(
-        all_models(_raw(spark, data_dir), _rules(spark, data_dir), params.REPORT_AS_OF))
+    """Key checks of the models, built from one stored copy of the transactions model."""
+    path = f"{run_dir(spark, 'quality')}/transactions"
+    jobs.write_table(_tx(spark, data_dir), path)
+    return quality.quality_report(checked_models(spark.read.parquet(path)))
 
 
 # Approximate summaries of spending.
