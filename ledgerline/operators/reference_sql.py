@@ -69,6 +69,10 @@ QUERY_SQL = {
     "recent_history": "recent_messages",
     "chat_conversation_history": "conversation_history",
     "normalize_chat_events": "chat_questions",
+    "stream_chat_events": "chat_questions",
+    "payload_quarantine": "payload_rejections",
+    "null_violations": "objects_without_id",
+    "select_load_window": "load_window_records",
     "extract_payee_questions": "last_purchase_questions",
     "last_purchase_lookup": "last_purchase_matches",
     "last_purchase_answers": "last_purchase_answers",
