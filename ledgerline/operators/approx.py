@@ -7,7 +7,7 @@ number of groups, never to the number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
@@ -34,8 +34,8 @@ def approx_top_payees(spend: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Da
     """
     counts = (spend.filter(F.col("payee_name").isNotNull())
               .groupBy("budget_id", "payee_name").agg(F.count(F.lit(1)).alias("c")))
-    total = F.sum("c").over(Window.partitionBy("budget_id"))
-    return (counts.withColumn("n", total)
+    totals = counts.groupBy("budget_id").agg(F.sum("c").alias("n"))
+    return (counts.join(totals, "budget_id")
             .filter(F.col("c") >= F.lit(share) * F.col("n"))
             .select("budget_id", "payee_name", F.col("c").cast("double").alias("approx_rows")))
 
