@@ -44,9 +44,9 @@ def change_path(root: str, batch_id: int) -> str:
     return f"{root}/changes/{BATCH_PREFIX}{batch_id:010d}"
 
 
-def complete_changes(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the change log whose write completed (Spark's ``_SUCCESS`` marker)."""
-    jvm, p, fs = _fs(spark, f"{root}/changes")
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """``batch=`` folders under ``parent`` whose write completed (Spark's ``_SUCCESS``)."""
+    jvm, p, fs = _fs(spark, parent)
     if not fs.exists(p):
         return []
     done = []
@@ -54,10 +54,19 @@ def complete_changes(spark: SparkSession, root: str) -> list[str]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(BATCH_PREFIX):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(f"{root}/changes/{name}")
+                done.append(f"{parent}/{name}")
     return sorted(done)
 
 
+def complete_changes(spark: SparkSession, root: str) -> list[str]:
+    """Folders of the change log whose write completed."""
+    return complete_folders(spark, f"{root}/changes")
+
+
+def _batch_id(path: str) -> int:
+    return int(path.rsplit("=", 1)[1])
+
+
 def batch_winners(payloads: DataFrame, applied_at: dt.datetime,
                   days_back: int = 14) -> DataFrame:
     """Per id, the last applicable record of these payloads within each payload's window."""
@@ -82,7 +91,17 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def current_ledger(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
     """The initial ledger with every logged change applied."""
-    paths = complete_changes(spark, root)
+    return _merged(spark, initial, complete_changes(spark, root))
+
+
+def current_ledger_before(spark: SparkSession, root: str, initial: DataFrame,
+                          batch_id: int) -> DataFrame:
+    """The ledger as it stood before micro-batch ``batch_id`` was applied."""
+    paths = [p for p in complete_changes(spark, root) if _batch_id(p) < batch_id]
+    return _merged(spark, initial, paths)
+
+
+def _merged(spark: SparkSession, initial: DataFrame, paths: list[str]) -> DataFrame:
     if not paths:
         return initial.select(*LEDGER_COLUMNS)
     changes = spark.read.parquet(*paths)

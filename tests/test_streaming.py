@@ -11,9 +11,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerline import schema
+from ledgerline.functions.rules import Rules
 from ledgerline.operators.chat import normalize_chat_events
 from ledgerline.schema import TRANSACTION_FIELDS
 from ledgerline.streaming.chat_stream import run_chat_stream
+from ledgerline.streaming.jobs import latest_report, weekly_report, weekly_report_writer
 from ledgerline.streaming.ledger_stream import compact, current_ledger, run_payload_stream
 from tests import brute
 from tests.conftest import data_root
@@ -95,3 +97,31 @@ def test_chat_stream_drops_redeliveries_across_restarts(spark):
     expected = normalize_chat_events(spark.read.parquet(f"{d}/chat_events.parquet"))
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_weekly_report_refresh_equals_batch_report(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    work = tempfile.mkdtemp(prefix="weekly-stream-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    table = pq.read_table(f"{d}/api_payloads.parquet")
+    order = list(range(table.num_rows))
+    random.Random(5).shuffle(order)
+    initial = spark.read.parquet(f"{d}/ledger_txns.parquet")
+    rules = Rules.from_table(spark.read.parquet(f"{d}/match_rules.parquet"))
+    root, reports = f"{work}/ledger", f"{work}/report"
+
+    def run():
+        stream = (spark.readStream.schema(schema.PAYLOADS)
+                  .option("maxFilesPerTrigger", 3).parquet(landing))
+        run_payload_stream(spark, stream, root, f"{work}/checkpoint",
+                           after_write=weekly_report_writer(spark, root, initial, rules, reports))
+
+    _land(table, order[:40], landing, "first", 9)
+    run()
+    _land(table, order[40:], landing, "second", 9)
+    run()
+    maintained = spark.read.parquet(latest_report(spark, reports))
+    expected = weekly_report(current_ledger(spark, root, initial), rules)
+    assert maintained.count() == expected.count()
+    assert maintained.exceptAll(expected.select(*maintained.columns)).count() == 0
