@@ -104,6 +104,33 @@ def payee_month_spend(spend: DataFrame) -> DataFrame:
                     "total_spend", "transaction_count"))
 
 
+def category_budget_variance(monthly: DataFrame, months: int = 3,
+                             jump: float = 0.5) -> DataFrame:
+    """Each month's category spend against the mean of the previous calendar months.
+
+    ``monthly`` is ``category_month_spend``. prior_avg_spend is the mean over the
+    ``months`` calendar months before, months without spend counting as 0, and
+    NULL when none of them has spend; change_ratio is relative to that mean and
+    ``is_jump`` flags a rise above ``jump``. Each month's spend is sent to the
+    months it precedes and summed there, so no window spans a category's history.
+    """
+    keys = ["budget_id", "category_name"]
+    ahead = monthly.select(
+        *keys, F.explode(F.sequence(F.lit(1), F.lit(months))).alias("k"), "total_spend",
+        "first_day_of_month").select(
+        *keys, F.add_months(F.col("first_day_of_month"), F.col("k")).alias("first_day_of_month"),
+        "total_spend")
+    prior = (ahead.groupBy(*keys, "first_day_of_month")
+             .agg(F.sum("total_spend").alias("__prior_sum")))
+    joined = monthly.join(prior, [*keys, "first_day_of_month"], "left")
+    avg = (F.col("__prior_sum") / F.lit(months)).cast("decimal(28,2)")
+    change = money.ratio(F.col("total_spend") - avg, avg)
+    return joined.select(
+        "budget_id", "year_month", "first_day_of_month", "category_name", "total_spend",
+        avg.alias("prior_avg_spend"), change.alias("change_ratio"),
+        F.coalesce(change > F.lit(jump), F.lit(False)).alias("is_jump"))
+
+
 def fee_subscription_monthly(spend_tagged: DataFrame) -> DataFrame:
     """Monthly spend per tag; a row can count in several sums; 0.00 when none."""
     zero = F.lit(0).cast(money.MODEL_SUM)

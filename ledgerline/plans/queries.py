@@ -134,6 +134,10 @@ def category_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.category_month_spend(_spend(spark, data_dir))
 
 
+def category_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_budget_variance(reports.category_month_spend(_spend(spark, data_dir)))
+
+
 def payee_month_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payee_month_spend(_spend(spark, data_dir))
 
