@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
@@ -134,6 +134,23 @@ def account_renames(raw: DataFrame) -> DataFrame:
             .filter(F.size("account_names") >= 2))
 
 
+def account_balance_history(tx: DataFrame) -> DataFrame:
+    """Daily net amount and running balance per account over the enriched rows.
+
+    Rows are netted per (budget, account_id, day) first, a partial aggregation;
+    the running sum then walks one row per day, so a window holds at most one row
+    per calendar day of an account. Undated rows belong to no day.
+    """
+    days = (tx.filter(F.col("date").isNotNull())
+            .groupBy("budget_id", "account_id", "date")
+            .agg(money.money_sum(F.col("amount")).alias("day_amount"),
+                 F.count(F.lit(1)).alias("transaction_count")))
+    running = Window.partitionBy("budget_id", "account_id").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return days.select("budget_id", "account_id", "date", "day_amount", "transaction_count",
+                       F.sum("day_amount").over(running).cast(money.MODEL_SUM).alias("balance"))
+
+
 CARD_USAGE_COLUMNS = [
     "budget_id", "account_id", "account_name", "total_lifetime_spend",
     "total_lifetime_transaction_count", "last_used_date", "first_used_date",

@@ -41,6 +41,7 @@ QUERY_SQL = {
     "payee_month_spend": "payee_month_spend",
     "transfer_pairs": "transfer_pairs",
     "category_budget_variance": "category_budget_variance",
+    "account_balance_history": "account_balance_history",
     "account_lifetime": "account_lifetime",
     "account_current_month": "account_current_month",
     "group_totals": "account_payee_totals",

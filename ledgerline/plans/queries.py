@@ -191,6 +191,10 @@ def card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.card_usage(_tx(spark, data_dir), params.REPORT_AS_OF)
 
 
+def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.account_balance_history(_tx(spark, data_dir))
+
+
 def account_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.account_renames(_raw(spark, data_dir))
 
