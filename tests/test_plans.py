@@ -33,7 +33,7 @@ LAZY_QUERIES = [
     "payload_quarantine", "unique_violations", "null_violations", "upsert_change_log",
     "late_change_backlog", "normalize_chat_events", "extract_payee_questions",
     "last_purchase_lookup", "last_purchase_answers", "recent_history", "transfer_pairs",
-    "category_budget_variance",
+    "category_budget_variance", "account_balance_history",
 ]
 
 
