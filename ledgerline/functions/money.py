@@ -42,3 +42,8 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double, NULL when the denominator is 0 or NULL."""
     return F.when(denominator != 0,
                   numerator.cast("double") / denominator.cast("double"))
+
+
+def exact(thousandths: Column) -> Column:
+    """An amount in thousandths as a decimal with three places, without rounding."""
+    return (thousandths.cast("decimal(20,0)") * F.lit(Decimal("0.001"))).cast("decimal(23,3)")

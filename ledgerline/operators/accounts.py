@@ -40,21 +40,21 @@ def _month_bounds(as_of: dt.date | str) -> tuple[Column, Column]:
     return F.trunc(d, "month"), F.last_day(d)
 
 
-def _in_month(as_of) -> Column:
+def in_month(as_of) -> Column:
     lo, hi = _month_bounds(as_of)
     return F.col("date").between(lo, hi)
 
 
 def account_figures(usage: DataFrame, as_of) -> DataFrame:
     """Lifetime and current-month figures per account in one aggregation."""
-    in_month = _in_month(as_of)
+    this_month = in_month(as_of)
     return (usage.groupBy(*ACCOUNT).agg(
         money.money_sum(F.col("amount_spent")).alias("total_lifetime_spend"),
         F.count(F.lit(1)).alias("total_lifetime_transaction_count"),
         F.max("date").alias("last_used_date"),
         F.min("date").alias("first_used_date"),
-        money.money_sum(F.when(in_month, F.col("amount_spent"))).alias("current_month_spend"),
-        F.count(F.when(in_month, F.lit(1))).alias("current_month_transaction_count"),
+        money.money_sum(F.when(this_month, F.col("amount_spent"))).alias("current_month_spend"),
+        F.count(F.when(this_month, F.lit(1))).alias("current_month_transaction_count"),
     ).withColumn("days_since_last_use",
                  F.datediff(F.lit(as_date(as_of)), F.col("last_used_date"))))
 
@@ -66,7 +66,7 @@ def account_lifetime(usage: DataFrame, as_of) -> DataFrame:
 
 
 def account_current_month(usage: DataFrame, as_of) -> DataFrame:
-    return (usage.filter(_in_month(as_of)).groupBy(*ACCOUNT).agg(
+    return (usage.filter(in_month(as_of)).groupBy(*ACCOUNT).agg(
         money.money_sum(F.col("amount_spent")).alias("current_month_spend"),
         F.count(F.lit(1)).alias("current_month_transaction_count")))
 
@@ -103,12 +103,12 @@ def last_transaction(usage: DataFrame) -> DataFrame:
 
 def category_totals(usage: DataFrame, as_of) -> DataFrame:
     """Per account and category: all-time sum, and sum and count within the month."""
-    in_month = _in_month(as_of)
+    this_month = in_month(as_of)
     return (usage.filter(F.col("category_name").isNotNull())
             .groupBy(*ACCOUNT, "category_name").agg(
                 money.money_sum(F.col("amount_spent")).alias("total_spend"),
-                money.money_sum(F.when(in_month, F.col("amount_spent"))).alias("month_spend"),
-                F.count(F.when(in_month, F.lit(1))).alias("month_count")))
+                money.money_sum(F.when(this_month, F.col("amount_spent"))).alias("month_spend"),
+                F.count(F.when(this_month, F.lit(1))).alias("month_count")))
 
 
 def top_category_all_time(cat_totals: DataFrame) -> DataFrame:
@@ -134,21 +134,24 @@ def account_renames(raw: DataFrame) -> DataFrame:
             .filter(F.size("account_names") >= 2))
 
 
-def account_balance_history(tx: DataFrame) -> DataFrame:
-    """Daily net amount and running balance per account over the enriched rows.
+def account_balance_history(settled: DataFrame) -> DataFrame:
+    """Daily net amount and running balance per account over the settled ledger rows.
+
+    Amounts are summed in the ledger's thousandths, so balances equal the account's
+    statement even where single amounts aren't whole cents.
 
     Rows are netted per (budget, account_id, day) first, a partial aggregation;
     the running sum then walks one row per day, so a window holds at most one row
     per calendar day of an account. Undated rows belong to no day.
     """
-    days = (tx.filter(F.col("date").isNotNull())
+    days = (settled.filter(F.col("date").isNotNull())
             .groupBy("budget_id", "account_id", "date")
-            .agg(money.money_sum(F.col("amount")).alias("day_amount"),
-                 F.count(F.lit(1)).alias("transaction_count")))
+            .agg(F.sum("amount").alias("thousandths"), F.count(F.lit(1)).alias("transaction_count")))
     running = Window.partitionBy("budget_id", "account_id").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return days.select("budget_id", "account_id", "date", "day_amount", "transaction_count",
-                       F.sum("day_amount").over(running).cast(money.MODEL_SUM).alias("balance"))
+    return days.select("budget_id", "account_id", "date",
+                       money.exact(F.col("thousandths")).alias("day_amount"), "transaction_count",
+                       money.exact(F.sum("thousandths").over(running)).alias("balance"))
 
 
 CARD_USAGE_COLUMNS = [
@@ -171,15 +174,15 @@ def _latest_key() -> Column:
 
 def usage_summary(usage: DataFrame, as_of) -> DataFrame:
     """Usage rows pre-aggregated to (account, payee, category)."""
-    in_month = _in_month(as_of)
+    this_month = in_month(as_of)
     # The ordering key leads the struct, so the smallest struct is the latest row.
     latest = F.struct(_latest_key().alias("k"), F.col("payee_name"), F.col("amount_spent"),
                       F.col("date"))
     return usage.groupBy(*ACCOUNT, "payee_name", "category_name").agg(
         money.money_sum(F.col("amount_spent")).alias("s"),
         F.count(F.lit(1)).alias("c"),
-        money.money_sum(F.when(in_month, F.col("amount_spent"))).alias("ms"),
-        F.count(F.when(in_month, F.lit(1))).alias("mc"),
+        money.money_sum(F.when(this_month, F.col("amount_spent"))).alias("ms"),
+        F.count(F.when(this_month, F.lit(1))).alias("mc"),
         F.max("date").alias("last"), F.min("date").alias("first"),
         F.min(latest).alias("lt"))
 

@@ -8,13 +8,14 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.functions.rules import Rules
 from ledgerline.operators import (accounts, adhoc, approx, cadence, chat, enrich, ingest, models,
                                   payees, quality, reports, staging, transfers)
 from ledgerline.plans import jobs, params
-from ledgerline.plans.ledger_models import checked_models, frequency
+from ledgerline.plans.ledger_models import checked_models
 from ledgerline.plans.ledger_models import transactions as build_transactions
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.session import run_dir
@@ -29,12 +30,26 @@ def _rules(spark: SparkSession, data_dir: str) -> Rules:
     return tables.read_rules(spark, data_dir)
 
 
-def _tx(spark: SparkSession, data_dir: str, rules: Rules | None = None) -> DataFrame:
-    return build_transactions(_raw(spark, data_dir), rules or _rules(spark, data_dir))
+def _tx(spark: SparkSession, data_dir: str, rules: Rules | None = None,
+        needed: Column | None = None) -> DataFrame:
+    """The enriched transactions; ``needed`` limits the ledger rows that are read.
 
+    Enrichment keeps ``date`` and ``category_name`` as they are, so a condition on them
+    holds for the same rows before it, where it reaches the scan.
+    """
+    raw = _raw(spark, data_dir)
+    return build_transactions(raw if needed is None else raw.filter(needed),
+                              rules or _rules(spark, data_dir))
 
-def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.usage_rows(_tx(spark, data_dir))
+
+def _usage(spark: SparkSession, data_dir: str, needed: Column | None = None) -> DataFrame:
+    return accounts.usage_rows(_tx(spark, data_dir, needed=needed))
+
+
+def _tracked(spark: SparkSession, data_dir: str) -> DataFrame:
+    rules = _rules(spark, data_dir)
+    since = F.col("date") >= F.lit(cadence.TRACKING_START)
+    return cadence.select_categories(_tx(spark, data_dir, rules, since), rules.frequency)
 
 
 def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +57,7 @@ def _spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _freq(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = _rules(spark, data_dir)
-    return frequency(_tx(spark, data_dir, rules), rules)
+    return cadence.transaction_frequency(_tracked(spark, data_dir))
 
 
 # Staging and enrichment steps, each over the whole raw ledger.
@@ -158,7 +172,8 @@ def account_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_current_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.account_current_month(_usage(spark, data_dir), params.REPORT_AS_OF)
+    month = accounts.in_month(params.REPORT_AS_OF)
+    return accounts.account_current_month(_usage(spark, data_dir, month), params.REPORT_AS_OF)
 
 
 def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +198,9 @@ def top_category_all_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_category_current_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    month = accounts.in_month(params.REPORT_AS_OF)
     return accounts.top_category_current_month(
-        accounts.category_totals(_usage(spark, data_dir), params.REPORT_AS_OF))
+        accounts.category_totals(_usage(spark, data_dir, month), params.REPORT_AS_OF))
 
 
 def card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +208,7 @@ def card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.account_balance_history(_tx(spark, data_dir))
+    return accounts.account_balance_history(staging.keep_settled(_raw(spark, data_dir)))
 
 
 def account_renames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,14 +218,11 @@ def account_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cadence models.
 
 def select_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = _rules(spark, data_dir)
-    return cadence.select_categories(_tx(spark, data_dir, rules), rules.frequency)
+    return _tracked(spark, data_dir)
 
 
 def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    rules = _rules(spark, data_dir)
-    tracked = cadence.select_categories(_tx(spark, data_dir, rules), rules.frequency)
-    return cadence.purchase_gaps(tracked).select(
+    return cadence.purchase_gaps(_tracked(spark, data_dir)).select(
         "id", "budget_id", "category_name", "date", "last_date", "days_between")
 
 

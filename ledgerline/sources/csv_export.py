@@ -11,6 +11,7 @@ transaction field names; partition values are zero-padded text.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from ledgerline.functions.dates import as_date
 from ledgerline.schema import TRANSACTION_FIELDS
 
 PARTITIONS = ["budget_id", "year", "month", "day"]
+#: Folder value of rows whose budget is NULL or empty.
+NO_BUDGET = "__HIVE_DEFAULT_PARTITION__"
 HEADER = sorted(TRANSACTION_FIELDS)
 READ_BACK = ["budget_id", "year", "month", "day", "id", "date", "amount", "cleared",
              "deleted", "payee_name", "category_name", "memo"]
@@ -31,8 +34,9 @@ def window_days(as_of, days_back: int) -> list[dt.date]:
     return [end - dt.timedelta(days=n) for n in range(days_back, -1, -1)]
 
 
-def _day_folder(path: str, budget: str, day: dt.date) -> str:
-    return f"{path}/budget_id={budget}/year={day:%Y}/month={day:%m}/day={day:%d}"
+def _folder_key(folder: str) -> tuple[str, ...]:
+    """Partition values of a day folder; Spark writes special characters as ``%XX``."""
+    return tuple(unquote(part.split("=", 1)[1]) for part in folder.rsplit("/", 4)[1:])
 
 
 def _existing_day_folders(spark: SparkSession, path: str, days: list[dt.date]) -> set[str]:
@@ -78,17 +82,14 @@ def export_daily_csv(spark: SparkSession, state: DataFrame, path: str, as_of,
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", True).partitionBy(*PARTITIONS).csv(path))
-        written = {(r["budget_id"], r["year"], r["month"], r["day"])
+         .option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).partitionBy(*PARTITIONS).csv(path))
+        written = {(r["budget_id"] or NO_BUDGET, r["year"], r["month"], r["day"])
                    for r in rows.select(*PARTITIONS).distinct().collect()}
     finally:
         rows.unpersist()
-    stale = []
-    for folder in _existing_day_folders(spark, path, days):
-        parts = dict(seg.split("=", 1) for seg in folder.rsplit("/", 4)[1:])
-        key = (parts["budget_id"], parts["year"], parts["month"], parts["day"])
-        if key not in written:
-            stale.append(folder)
+    stale = [folder for folder in _existing_day_folders(spark, path, days)
+             if _folder_key(folder) not in written]
     empty_schema = T.StructType([T.StructField(c, T.StringType()) for c in HEADER])
     for folder in sorted(stale):
         (spark.createDataFrame([], empty_schema).write.mode("overwrite")

@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.dates import instant, parse_iso_date
 from ledgerline.schema import ENVELOPE, LEDGER_COLUMNS
@@ -27,8 +28,14 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Adds ``transactions``: the parsed array, NULL for an invalid body."""
-    parsed = F.from_json(F.col("body"), ENVELOPE, {"mode": "PERMISSIVE"})
+    """Adds ``transactions``: the parsed array, NULL for an invalid body.
+
+    A body is read as the only element of an array, because the parser would otherwise
+    stop after a first valid document and ignore whatever follows it.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    documents = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(ENVELOPE), strict)
+    parsed = F.when(F.size(documents) == 1, F.get(documents, F.lit(0)))
     return (distinct_payloads(payloads)
             .select("payload_id", "budget_id", "fetched_at",
                     parsed.getField("data").getField("transactions").alias("transactions")))

@@ -21,6 +21,10 @@ from ledgerline.streaming.ledger_stream import (change_path, complete_folders, c
                                                  current_ledger_before, run_payload_stream)
 
 
+#: Files of one micro-batch, so that a backlog doesn't arrive at once.
+MAX_FILES = 1000
+
+
 def table_stream_path(data_dir: str, name: str) -> str:
     """A glob naming one table of a folder, as the file stream source expects."""
     path = tables.table_path(data_dir, name)
@@ -29,7 +33,7 @@ def table_stream_path(data_dir: str, name: str) -> str:
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "payload-stream")
-    payloads = spark.readStream.schema(schema.PAYLOADS).parquet(
+    payloads = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema.PAYLOADS).parquet(
         table_stream_path(data_dir, tables.PAYLOADS))
     initial = tables.read_ledger(spark, data_dir)
     run_payload_stream(spark, payloads, f"{out}/ledger", f"{out}/checkpoint",
@@ -84,7 +88,7 @@ def latest_report(spark: SparkSession, report_root: str, before: int | None = No
 def stream_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "weekly-stream")
     rules = tables.read_rules(spark, data_dir)
-    payloads = spark.readStream.schema(schema.PAYLOADS).parquet(
+    payloads = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema.PAYLOADS).parquet(
         table_stream_path(data_dir, tables.PAYLOADS))
     initial = tables.read_ledger(spark, data_dir)
     root = f"{out}/ledger"
@@ -99,7 +103,7 @@ def stream_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_chat_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "chat-stream")
-    events = spark.readStream.schema(schema.CHAT_EVENTS).parquet(
+    events = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema.CHAT_EVENTS).parquet(
         table_stream_path(data_dir, tables.CHAT_EVENTS))
     run_chat_stream(spark, events, f"{out}/events", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/events")

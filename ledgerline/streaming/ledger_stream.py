@@ -15,6 +15,9 @@ anti-join plus union with the base. Taking the latest provenance makes the
 result independent of arrival order, batch sizes and repeated landings, and an
 old payload arriving late never overwrites newer data. ``compact`` folds the
 log into a new base table when the log has grown.
+
+Invalid bodies and records that can't be applied go to ``<root>/quarantine``, one
+folder per micro-batch, written from the same parsed items.
 """
 
 from __future__ import annotations
@@ -44,6 +47,18 @@ def change_path(root: str, batch_id: int) -> str:
     return f"{root}/changes/{BATCH_PREFIX}{batch_id:010d}"
 
 
+def quarantine_path(root: str, batch_id: int) -> str:
+    return f"{root}/quarantine/{BATCH_PREFIX}{batch_id:010d}"
+
+
+def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected bodies and records of all micro-batches; a payload that landed again counts once."""
+    folders = complete_folders(spark, f"{root}/quarantine")
+    if not folders:
+        raise FileNotFoundError(f"no micro-batch has written to {root}/quarantine")
+    return spark.read.parquet(*folders).dropDuplicates(["payload_id", "position"])
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """``batch=`` folders under ``parent`` whose write completed (Spark's ``_SUCCESS``)."""
     jvm, p, fs = _fs(spark, parent)
@@ -67,11 +82,9 @@ def _batch_id(path: str) -> int:
     return int(path.rsplit("=", 1)[1])
 
 
-def batch_winners(payloads: DataFrame, applied_at: dt.datetime,
-                  days_back: int = 14) -> DataFrame:
-    """Per id, the last applicable record of these payloads within each payload's window."""
-    records = envelopes.applicable(envelopes.conform_raw(envelopes.read_envelopes(payloads),
-                                                         applied_at))
+def batch_winners(items: DataFrame, applied_at: dt.datetime, days_back: int = 14) -> DataFrame:
+    """Per id, the last applicable record of these parsed items within each payload's window."""
+    records = envelopes.applicable(envelopes.conform_raw(envelopes.envelope_records(items), applied_at))
     in_window = records.filter(
         F.col("date") >= F.date_sub(utc_date(F.col("fetched_at")), days_back))
     winners = ingest.latest_records(in_window)
@@ -115,12 +128,17 @@ def compact(spark: SparkSession, root: str, initial: DataFrame, out_path: str) -
 
 def apply_payload_batches(spark: SparkSession, root: str, days_back: int = 14,
                           after_write: Callable[[int], None] | None = None):
-    """A ``foreachBatch`` function that logs each micro-batch's winners."""
+    """A ``foreachBatch`` function that logs each micro-batch's winners and rejected items."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         applied_at = dt.datetime.now(dt.timezone.utc)
-        winners = batch_winners(batch, applied_at, days_back)
-        winners.write.mode("overwrite").parquet(change_path(root, batch_id))
+        items = envelopes.parse_items(batch).persist()
+        try:
+            envelopes.rejected_items(items).write.mode("overwrite").parquet(quarantine_path(root, batch_id))
+            batch_winners(items, applied_at, days_back).write.mode("overwrite").parquet(
+                change_path(root, batch_id))
+        finally:
+            items.unpersist()
         if after_write is not None:
             after_write(batch_id)
 
