@@ -59,17 +59,31 @@ def _encoding(vocabulary: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+@functools.lru_cache(maxsize=2)
+def _token_bytes(vocabulary: str) -> dict[int, bytes]:
+    """The bytes of every token. Decoding needs no more, and an encoder takes far more memory."""
+    spec, alphabet = json.loads(vocabulary), byte_alphabet()
+    special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return {i: bytes(alphabet[c] for c in token) for token, i in spec["model"]["vocab"].items()
+            if i not in special} | special
+
+
 class Codec:
     """Encodes and decodes single texts with one vocabulary."""
 
     def __init__(self, vocabulary: str):
-        self.encoding = _encoding(vocabulary)
+        self.vocabulary = vocabulary
+
+    @functools.cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        return _encoding(self.vocabulary)
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.encoding.decode(ids.tolist())
+        token = _token_bytes(self.vocabulary)
+        return b"".join([token[i] for i in ids.tolist()]).decode("utf-8", "replace")
 
     def _spans(self, ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids with the byte offsets at which their tokens begin and end."""
@@ -190,7 +204,9 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def to_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(shared.value)
         for batch in batches:
-            yield batch.assign(decoded=[codec.decode(np.frombuffer(i, "<u4")) for i in batch["ids"]])
+            for low in range(0, len(batch), 1000):
+                part = batch.iloc[low:low + 1000]
+                yield part.assign(decoded=[codec.decode(np.frombuffer(i, "<u4")) for i in part["ids"]])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInPandas(to_text, f"{fields}, decoded string")
