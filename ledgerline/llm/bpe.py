@@ -167,9 +167,13 @@ def load_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, id_col: str, text_col: str, vocabulary: str,
+def encode(docs: DataFrame, text_col: str, vocabulary: str,
            piece_chars: int = PIECE_CHARS) -> DataFrame:
-    """`id`, `ids`: every text encoded in full. Ids of rows must be unique."""
+    """`docs` with `ids`: every text encoded in full (an earlier `ids` column is replaced).
+
+    Long texts are cut into pieces, which are encoded by themselves and joined by text, so
+    copies are encoded once and rows need no unique id.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("binary")
@@ -185,16 +189,18 @@ def encode(docs: DataFrame, id_col: str, text_col: str, vocabulary: str,
         rows = rows.sort_values("pos")
         parts = [(np.frombuffer(i, "<u4"), c) for i, c in zip(rows["ids"], rows["clean"], strict=True)]
         ids = assemble(Codec(shared.value), parts).astype("<u4").tobytes()
-        return pd.DataFrame({"id": rows["id"].iloc[:1], "ids": [ids]})
+        return pd.DataFrame({"digest": rows["digest"].iloc[:1], "joined": [ids]})
 
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    long = F.length("text") > piece_chars
-    pieces = rows.where(long).select("id", F.posexplode(to_pieces("text")).alias("pos", "cut")).select(
-        "id", "pos", "cut.piece", "cut.clean").repartition("id", "pos")
-    encoded = pieces.select("id", "pos", "clean", to_ids("piece").alias("ids"))
-    joined = encoded.groupBy("id").applyInPandas(
-        join_pieces, f"id {docs.schema[id_col].dataType.simpleString()}, ids binary")
-    return rows.where(~long).select("id", to_ids("text").alias("ids")).unionByName(joined)
+    long = F.coalesce(F.length(text_col), F.lit(0)) > piece_chars
+    digest = F.sha2(text_col, 256)
+    pieces = docs.where(long).select(digest.alias("digest"), F.posexplode(to_pieces(text_col)).alias("pos", "cut")).select(
+        "digest", "pos", "cut.piece", "cut.clean").dropDuplicates(["digest", "pos"])
+    joined = pieces.select("digest", "pos", "clean", to_ids("piece").alias("ids")).groupBy("digest").applyInPandas(
+        join_pieces, "digest string, joined binary")
+    cut_up = docs.where(long).withColumn("ids", digest)
+    columns = [cut_up[f"`{c}`"] for c in cut_up.columns if c != "ids"]
+    whole = cut_up.join(joined, cut_up["ids"] == joined["digest"]).select(*columns, joined["joined"].alias("ids"))
+    return docs.where(~long).withColumn("ids", to_ids(text_col)).unionByName(whole)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -214,8 +220,9 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -> DataFrame:
     """Per text: its number of tokens, and digests of its ids and of the decoded text."""
-    return decode(encode(docs, id_col, text_col, vocabulary), vocabulary).select(
-        F.col("id").alias(id_col), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    encoded = encode(docs.select(id_col, text_col), text_col, vocabulary).select(id_col, "ids")
+    return decode(encoded, vocabulary).select(
+        id_col, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -230,6 +237,4 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids as the last step of corpus preparation."""
-    encoded = encode(docs, "doc_id", "text", default_vocabulary())
-    return docs.join(encoded.withColumnRenamed("id", "doc_id"), "doc_id").withColumn(
-        "n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    return encode(docs, "text", default_vocabulary()).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

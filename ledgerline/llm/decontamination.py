@@ -15,8 +15,8 @@ by its exact edit distance.
 Benchmarks have a bounded size, checked against `MOST_ITEM_WORDS`, and go to every task.
 
 Defined results: letter case and punctuation don't count; null and empty texts and items match
-nothing; repeated rows are found each; without items there are no matches; extra columns are
-not carried.
+nothing, nor do items without an id; rows are judged one by one, so null and repeated ids do no
+harm; without items there are no matches.
 """
 
 from __future__ import annotations
@@ -24,11 +24,11 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import read
@@ -171,24 +171,29 @@ class Index:
         return known[repetition]
 
 
-def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """`doc_id`, `item_id`, `first_word`, `n_words`, `similarity`: the best match of every
-    document with every benchmark item it holds."""
+def passage_search(items: DataFrame) -> Callable[[str], Column]:
+    """A function on a text column that lists the benchmark items in each text, with the best
+    match of each: `item_id`, `first_word`, `n_words`, `similarity`."""
     size = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
     if size > MOST_ITEM_WORDS:
         raise ValueError(f"the benchmark has {size} words; split it into parts of {MOST_ITEM_WORDS}")
-    index = docs.sparkSession.sparkContext.broadcast(Index([(r["item_id"], r["text"]) for r in items.select(
-        "item_id", "text").collect()]))
+    index = items.sparkSession.sparkContext.broadcast(Index([(r["item_id"], r["text"]) for r in items.select(
+        "item_id", "text").where("item_id is not null").collect()]))
+
+    @F.pandas_udf(f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, first_word: long, "
+                  "n_words: long, similarity: double>>")
+    def search(texts: pd.Series) -> pd.Series:
+        found = [[] for _ in texts]
+        for place, *match in index.value.matches(texts.to_list()):
+            found[place].append(dict(zip(("item_id", "first_word", "n_words", "similarity"), match, strict=True)))
+        return pd.Series(found, dtype=object)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = batch["doc_id"].to_list()
-            yield pd.DataFrame([(ids[place], *rest) for place, *rest in index.value.matches(batch["text"].to_list())],
-                               columns=["doc_id", "item_id", "first_word", "n_words", "similarity"])
+    return search
 
-    return docs.select("doc_id", "text").mapInPandas(
-        search, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id "
-                f"{items.schema['item_id'].dataType.simpleString()}, first_word long, n_words long, similarity double")
+
+def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """`doc_id` and the fields of `passage_search`: one row for each document and benchmark item it holds."""
+    return docs.select("doc_id", F.inline(passage_search(items)("text")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,5 +203,4 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = find_passages(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(F.size(passage_search(read(spark, data_dir, "benchmark"))("text")) == 0)

@@ -11,7 +11,7 @@ every two of its parts meet in a task of their own. A pair counts in the first t
 brings it together, so nothing is gathered pair by pair.
 
 Defined results: a vector that is null, empty or zero, or that holds a null or non-finite
-component, links with nothing; vectors of different length don't link; repeated rows are
+component, or has no id, links with nothing; vectors of different length don't link; repeated rows are
 vectors of their own; an empty table gives an empty result; extra columns are not carried.
 """
 
@@ -95,7 +95,7 @@ def near_duplicates(vectors: DataFrame, id_col: str, vector_col: str, cosine: fl
     vector = F.col(vector_col)
     usable = (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))
                                              & ~F.isnan(x)) & F.exists(vector, lambda x: x != 0)
-    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable, vector).alias("vector"))
+    rows = vectors.select(F.col(id_col).alias("id"), F.when(usable & F.col(id_col).isNotNull(), vector).alias("vector"))
     distinct = stored(rows.where("vector is not null").groupBy("vector").agg(
         F.min("id").alias("first_id"), F.count("*").alias("copies")), "embedding-vectors")
     directions, tables = index_size(distinct.count(), cosine, recall)

@@ -12,7 +12,8 @@ there, with a context of their own.
 
 Defined results: null and blank texts stay as they are; blank lines take no part and stay;
 a run repeated within a text goes as well; an empty table gives an empty result; other
-columns are kept. Ids must be unique.
+columns are kept. Different texts under one id, or without one, are told apart; rows alike in
+id and text are one document.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import read, stored
+from ledgerline.llm.storage import read, row_key, stored
 
 GRAM_WORDS = 40
 RUN_WORDS = 50
@@ -35,15 +36,17 @@ def _alike(one: Column, two: Column) -> Column:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """`gram`, `place` (id, line) and the lines around it of every window minimum."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")).select(
-        "id", "line", F.trim("text").alias("text")).where("text <> ''").select(
-        "id", "line", F.xxhash64("text").alias("hash"),
+    """`gram`, `place` (id, digest of the text, line) and the lines around it of every window minimum."""
+    lines = docs.select(row_key(id_col, text_col).alias("key"), F.posexplode(F.split(text_col, "\n")).alias(
+        "line", "text")).select("key.*", "line", F.trim("text").alias("text")).where("text <> ''").select(
+        "id", "digest", "line", F.xxhash64("text").alias("hash"),
         (F.length("text") - F.length(F.replace("text", F.lit(" "), F.lit(""))) + 1).cast("long").alias("words"))
-    in_order = Window.partitionBy("id").orderBy("line")
-    placed = lines.withColumn("start", F.sum("words").over(in_order.rowsBetween(
+    in_order = Window.partitionBy("id", "digest").orderBy("line")
+    # Rows alike in id and text give each line several times: one of each goes on.
+    once = lines.withColumn("again", F.lag("line").over(in_order).eqNullSafe(F.col("line"))).where("not again").drop("again")
+    placed = once.withColumn("start", F.sum("words").over(in_order.rowsBetween(
         Window.unboundedPreceding, Window.currentRow)) - F.col("words"))
-    by_word = Window.partitionBy("id").orderBy("start")
+    by_word = Window.partitionBy("id", "digest").orderBy("start")
     entry = F.struct("hash", "line")
     gram = by_word.rangeBetween(0, GRAM_WORDS - 1)
     grams = placed.withColumn("gram", F.when(F.sum("words").over(gram) >= GRAM_WORDS,
@@ -52,15 +55,15 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     lowest = grams.withColumn("lowest", F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "line"))).over(
         by_word.rangeBetween(0, width)))
     around = lowest.select(
-        "id", "line", "gram", F.collect_list("lowest.line").over(by_word.rangeBetween(-width, 0)).alias("chosen"),
+        "id", "digest", "line", "gram", F.collect_list("lowest.line").over(by_word.rangeBetween(-width, 0)).alias("chosen"),
         F.collect_list(entry).over(by_word.rangeBetween(-RUN_WORDS, -1)).alias("before"),
         F.collect_list(entry).over(by_word.rangeBetween(0, GRAM_WORDS + RUN_WORDS)).alias("after"))
     return around.where("gram is not null and array_contains(chosen, line)").select(
-        "gram", F.struct("id", "line").alias("place"), F.reverse("before").alias("before"), "after")
+        "gram", F.struct("id", "digest", "line").alias("place"), F.reverse("before").alias("before"), "after")
 
 
 def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """`id`, `lines`: numbers of the lines that repeat an earlier place, in order."""
+    """`key` (of `row_key`), `lines`: numbers of the lines that repeat an earlier place, in order."""
     found = stored(fingerprints(docs, id_col, text_col), "line-fingerprints")
     first = found.groupBy("gram").agg(F.min("place").alias("first"), F.count("*").alias("places")).where(
         "places > 1").select("gram", "first")
@@ -70,24 +73,24 @@ def repeated_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     gone = F.concat(
         F.slice("before.line", F.lit(1), _alike(F.col("before.hash"), F.col("first_before"))),
         F.slice("after.line", F.lit(1), _alike(F.col("after.hash"), F.col("first_after"))))
-    return matches.select(F.col("place.id").alias("id"), F.explode(gone).alias("line")).groupBy("id").agg(
+    return matches.select(F.struct("place.id", "place.digest").alias("key"), F.explode(gone).alias("line")).groupBy("key").agg(
         F.array_sort(F.collect_set("line")).alias("lines"))
 
 
 def without_repeats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """`docs` with the repeated lines taken out of the text, and `lines_removed`."""
     repeats = repeated_lines(docs, id_col, text_col).select(
-        F.col("id").alias("_repeats_id"), F.col("lines").alias("_repeats"))
+        F.col("key").alias("_repeats_key"), F.col("lines").alias("_repeats"))
     lines = F.split(F.col(text_col), "\n")
     # The kept stretches lie between each two neighbours of -1, the removed lines and the end.
     bounds = F.zip_with(F.concat(F.array(F.lit(-1)), "_repeats"), F.concat("_repeats", F.array(F.size(lines))),
                         lambda a, b: F.struct((a + 2).alias("start"), (b - a - 1).alias("size")))
-    kept = docs.join(repeats, docs[id_col] == F.col("_repeats_id"), "left").withColumn(
+    kept = docs.join(repeats, row_key(id_col, text_col) == F.col("_repeats_key"), "left").withColumn(
         "_kept", F.when(F.col("_repeats").isNotNull(), bounds)).withColumn("_lines", F.when(
             F.col("_repeats").isNotNull(), lines))
     text = F.array_join(F.flatten(F.transform(F.filter("_kept", lambda k: k["size"] > 0), lambda k: F.slice(
         F.col("_lines"), k["start"], k["size"]))), "\n")
-    return kept.select(*[F.coalesce(text, F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
+    return kept.select(*[F.coalesce(text, F.col(c)).alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "lines_removed"],
                        F.coalesce(F.size("_repeats"), F.lit(0)).alias("lines_removed"))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import component_roots, local_roots
-from ledgerline.llm.storage import read, stored
+from ledgerline.llm.storage import read, row_key, stored
 
 SEED = 42
 TILE_ROWS = 2048
@@ -147,7 +147,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the later members of each near-duplicate group."""
-    found = near_duplicates(docs, "doc_id", "text", 3, 2)
-    return docs.join(found.where("id <> component_id").select(F.col("id").alias("doc_id")),
-                     "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each near-duplicate group, by id.
+
+    Different texts under one id are told apart; of rows alike in id and text, one stays.
+    """
+    keyed = docs.withColumn("_key", row_key("doc_id", "text"))
+    later = near_duplicates(keyed, "_key", "text", 3, 2).where("id <> component_id").select(F.col("id").alias("_key"))
+    return keyed.join(later, "_key", "left_anti").dropDuplicates(["_key"]).select(*docs.columns)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.session import run_dir
 
@@ -12,6 +13,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells documents apart where ids are null or repeat; rows alike in id and text are one document."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("digest"))
+
+
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Write a frame to the shared work folder and read it back.
 

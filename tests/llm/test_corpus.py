@@ -84,8 +84,9 @@ def test_components_of_a_long_chain(spark):
 def test_encoding_equals_the_tokenizers_library(docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     vocabulary = bpe.default_vocabulary()
-    encoded = bpe.decode(bpe.encode(docs, "doc_id", "text", vocabulary, piece_chars=1000), vocabulary)
-    rows = {r["id"]: r for r in encoded.collect()}
+    encoded = bpe.decode(bpe.encode(docs, "text", vocabulary, piece_chars=1000), vocabulary)
+    rows = {r["doc_id"]: r for r in encoded.collect()}
+    assert len(rows) == len(TEXTS)
     for k, text in enumerate(TEXTS):
         assert np.frombuffer(rows[k]["ids"], "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
         assert rows[k]["decoded"] == (text or "")
@@ -231,3 +232,45 @@ def test_toxicity_is_learned_and_clauses_count(spark):
     assert seen["insult"] > 0 and sum(v > 0 for v in seen.values()) == 2
     unlabelled = toxicity.score(docs.select("doc_id", "text"), docs.select("doc_id", "toxic").where("false"))
     assert unlabelled.select("score").distinct().count() == 1
+
+
+@pytest.fixture(scope="module")
+def unruly(spark):
+    """Documents, made up for the tests, with null and repeated ids, whole rows twice and columns named like the library's."""
+    long, other = words("long", 9_000), words("other", 9_000)
+    texts = [(1, long), (1, other), (1, other), (None, words("n", 80)), (None, words("m", 80)), (3, None), (3, ""),
+             (4, words("n", 80)), (5, f"{words('q', 9)}\n{words('m', 80)}")]
+    return spark.createDataFrame([(k, t, None, "web", len(t or ""), 0, "x", "y") for k, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long, ids int, key string, gram string")
+
+
+def texts_of(frame):
+    return sorted(((r["doc_id"] or 0, r["text"] or "") for r in frame.collect()), key=str)
+
+
+def test_stages_tell_rows_apart_whose_ids_repeat(spark, unruly):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    everything = texts_of(unruly)
+    assert texts_of(toxicity.without_toxic(spark, unruly, folder)) == everything
+    assert texts_of(decontamination.without_passages(spark, unruly, folder)) == everything
+    without = texts_of(line_dedup.first_occurrences(spark, unruly, folder))
+    assert without == sorted(((k, "" if k == 4 else words("q", 9) if k == 5 else t) for k, t in everything), key=str)
+    single = texts_of(simhash.one_per_group(spark, unruly, folder))
+    assert single == sorted({(k, t) for k, t in everything if k != 4 and t}
+                            | {(3, "")}, key=str)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encoded_documents(spark, unruly, folder)
+    assert texts_of(encoded) == everything
+    for r in encoded.collect():
+        assert np.frombuffer(r["ids"], "<u4").tolist() == library.encode(r["text"] or "", add_special_tokens=False).ids
+    for stage in (toxicity.without_toxic, line_dedup.first_occurrences, simhash.one_per_group,
+                  decontamination.without_passages, bpe.encoded_documents):
+        assert stage(spark, unruly.where("false"), folder).count() == 0
+
+
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(1, [1.0, 0.0]), (None, [1.0, 0.01]), (None, [1.0, 0.02]), (2, [1.0, 0.03]), (2, [1.0, 0.03])]
+    found = embedding_links.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                            "vec_id", "embedding").collect()
+    assert sorted((r["id"] or 0, r["n_links"], r["component_id"]) for r in found if r["id"]) == [(1, 2, 1), (2, 2, 1), (2, 2, 1)]
+    assert [r["n_links"] for r in found if r["id"] is None] == [0, 0]
