@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
@@ -71,52 +71,65 @@ def extract_payee_questions(questions: DataFrame) -> DataFrame:
                     payee_in_question(F.col("text")).alias("payee"), "event_time"))
 
 
-def _trigrams(text: Column) -> Column:
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1))),
-        lambda i: F.substring(text, i, 3)))
+def _grams(text: Column) -> Column:
+    """All runs of up to three characters of a text, the empty one included."""
+    runs = F.transform(F.sequence(F.lit(1), F.lit(3)), lambda size: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1))),
+        lambda start: F.substring(text, start, size)))
+    return F.array_distinct(F.concat(F.array(F.lit("")), F.flatten(runs)))
 
 
 def _probe_gram(pattern: Column) -> Column:
-    """A trigram every matching name must contain: from the longest literal run."""
-    runs = F.split(pattern, "[%_]")
-    longest = F.aggregate(runs, F.lit(""),
+    """A gram every matching name must contain: the start of the longest literal run."""
+    longest = F.aggregate(F.split(pattern, "[%_]"), F.lit(""),
                           lambda acc, r: F.when(F.length(r) > F.length(acc), r).otherwise(acc))
-    return F.when(F.length(longest) >= 3, F.substring(longest, 1, 3))
+    return F.substring(longest, 1, 3)
 
 
 def match_payee_names(names: DataFrame, patterns: DataFrame) -> DataFrame:
     """(budget_id, payee pattern, payee_name) for each distinct name containing the pattern.
 
-    Case-insensitive containment with % and _ as wildcards. Candidates come from
-    an equi-join on one trigram of the pattern's longest literal run against a
-    trigram index of the names, then each pair is verified; patterns without a
-    three-character literal run are verified against the names of their budget.
+    Case-insensitive containment with % and _ as wildcards. Candidates come from an
+    equi-join of the start of the pattern's longest literal run with an index of the
+    names by their runs of up to three characters; then each pair is verified. A pattern
+    without literal characters matches the names of its budget that are long enough.
     """
-    n = names.select("budget_id", "payee_name", F.lower("payee_name").alias("lname"))
-    p = patterns.select("budget_id", "payee", F.lower("payee").alias("lpattern")) \
+    index = names.select("budget_id", "payee_name", F.lower("payee_name").alias("lname")) \
+        .withColumn("gram", F.explode(_grams(F.col("lname"))))
+    probes = patterns.select("budget_id", "payee", F.lower("payee").alias("lpattern")) \
         .withColumn("gram", _probe_gram(F.col("lpattern")))
-    index = n.select("budget_id", "payee_name", "lname",
-                     F.explode(_trigrams(F.col("lname"))).alias("gram"))
-    by_gram = p.filter(F.col("gram").isNotNull()).join(index, ["budget_id", "gram"])
-    by_budget = p.filter(F.col("gram").isNull()).join(n, "budget_id")
-    cols = ["budget_id", "payee", "payee_name", "lname", "lpattern"]
-    pairs = by_gram.select(*cols).unionByName(by_budget.select(*cols))
     # Backslashes match themselves; % and _ stay wildcards.
-    pairs = pairs.withColumn("lpattern", F.replace(F.col("lpattern"), F.lit("\\"),
-                                                   F.lit("\\\\")))
+    pairs = probes.join(index, ["budget_id", "gram"]).withColumn(
+        "lpattern", F.replace(F.col("lpattern"), F.lit("\\"), F.lit("\\\\")))
     return (pairs.filter(F.expr("lname LIKE concat('%', lpattern, '%')"))
             .select("budget_id", "payee", "payee_name"))
 
 
+def latest_as_of(per_day: DataFrame, wanted: DataFrame) -> DataFrame:
+    """`latest`, the row of the last day up to `asked_on`, for each wanted (budget, payee, day).
+
+    Both sides are laid out by day and the last row seen is carried forward, so the work
+    grows with their sum. A payee has one row per calendar day at most.
+    """
+    key = ["budget_id", "payee_name"]
+    known = per_day.join(wanted.select(*key).distinct(), key, "left_semi").select(
+        *key, F.col("date").alias("asked_on"), F.struct("date", "r.id", "r.amount").alias("row"))
+    days = known.unionByName(wanted.select(*key, "asked_on"), allowMissingColumns=True)
+    # Within a day its row comes before the question.
+    so_far = Window.partitionBy(*key).orderBy("asked_on", F.col("row").isNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("latest", F.last("row", ignorenulls=True).over(so_far))
+            .filter(F.col("row").isNull() & F.col("latest").isNotNull())
+            .select(*key, "asked_on", "latest"))
+
+
 def last_purchase_lookup(raw: DataFrame, questions: DataFrame) -> DataFrame:
     """For every question with a payee, its latest matching ledger row as of the question.
 
     Candidates: same budget, not deleted, dated 1900-01-01 up to the question's
     UTC date, payee containing the question's payee (ignoring case). The latest
     date wins, ties by id. The ledger is first reduced to one row per (budget,
-    payee, date) -- bounded by the calendar per payee -- so a question touches at
-    most one row per day of each matching payee.
+    payee, date); a question then meets one row per matching payee name.
     """
     asked = questions.filter(F.col("payee").isNotNull()).select(
         "event_id", "budget_id", "payee", utc_date(F.col("event_time")).alias("asked_on"))
@@ -125,17 +138,17 @@ def last_purchase_lookup(raw: DataFrame, questions: DataFrame) -> DataFrame:
                       & (F.col("date") >= F.lit(HISTORY_START)))
     per_day = (live.groupBy("budget_id", "payee_name", "date")
                .agg(F.min_by(F.struct("id", "amount"), F.col("id")).alias("r")))
-    names = per_day.select("budget_id", "payee_name").distinct()
-    matches = match_payee_names(names, asked.select("budget_id", "payee").distinct())
-    candidates = (asked.join(matches, ["budget_id", "payee"])
-                  .join(per_day, ["budget_id", "payee_name"])
-                  .filter(F.col("date") <= F.col("asked_on")))
+    matches = match_payee_names(live.select("budget_id", "payee_name").distinct(),
+                                asked.select("budget_id", "payee").distinct())
+    named = asked.join(matches, ["budget_id", "payee"])
+    day = ["budget_id", "payee_name", "asked_on"]
+    candidates = named.join(latest_as_of(per_day, named.select(*day).distinct()), day)
     best = top_per_group(candidates, ["event_id"],
-                         [F.col("date").desc(), F.col("r.id").asc()])
-    found = best.select("event_id", F.col("r.id").alias("match_id"),
-                        F.col("date").alias("match_date"),
+                         [F.col("latest.date").desc(), F.col("latest.id").asc()])
+    found = best.select("event_id", F.col("latest.id").alias("match_id"),
+                        F.col("latest.date").alias("match_date"),
                         F.col("payee_name").alias("match_payee_name"),
-                        money.outflow_dollars(F.col("r.amount")).alias("amount_dollars"))
+                        money.outflow_dollars(F.col("latest.amount")).alias("amount_dollars"))
     return (asked.join(found, "event_id", "left")
             .select("event_id", "budget_id", "payee", "match_id", "match_date",
                     "match_payee_name", "amount_dollars"))
