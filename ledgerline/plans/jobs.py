@@ -9,9 +9,9 @@ written table rather than from the raw inputs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from ledgerline.functions.rules import Rules
 from ledgerline.operators import adhoc, chat, enrich, ingest, quality, staging
 from ledgerline.plans.ledger_models import MODEL_NAMES, downstream_models
 from ledgerline.schema import LEDGER_COLUMNS
+from ledgerline.session import run_dir
 from ledgerline.sources import csv_export, envelopes
 
 # Independent models are written by this many concurrent Spark jobs.
@@ -62,9 +63,31 @@ def build_ledger_models(spark: SparkSession, raw: DataFrame, rules: Rules, as_of
     return report
 
 
-def correct_stored_payees(raw: DataFrame, rules: Rules, out_path: str) -> None:
-    """The payee-correction job: the whole ledger with corrected payee names."""
-    write_table(staging.correct_payees(raw, rules).select(*LEDGER_COLUMNS), out_path)
+def replace_table(df: DataFrame, path: str) -> str:
+    """Put a new version in place of the table at ``path``; returns where the old one is kept.
+
+    The new version is written beside the table and swapped in by rename once it is
+    complete, so a failed run leaves the old table as it was. ``df`` may read the table.
+    """
+    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
+    new, old = f"{path}-new-{run}", f"{path}-before-{run}"
+    df.write.parquet(new)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table = hadoop_path(path)
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(table, hadoop_path(old)):
+        raise OSError(f"{path} could not be moved; its new version is at {new}")
+    if not fs.rename(hadoop_path(new), table):
+        fs.rename(hadoop_path(old), table)
+        raise OSError(f"{new} could not be put in place of {path}")
+    spark.catalog.refreshByPath(path)
+    return old
+
+
+def correct_stored_payees(spark: SparkSession, rules: Rules, path: str) -> str:
+    """Correct the payee names of the ledger stored at ``path``; later runs read the result."""
+    raw = spark.read.parquet(path)
+    return replace_table(staging.correct_payees(raw, rules).select(*LEDGER_COLUMNS), path)
 
 
 def load_records(payloads: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -81,19 +104,18 @@ def run_load(spark: SparkSession, ledger: DataFrame, payloads: DataFrame, out_di
     ``export_path`` (default ``out_dir/daily_csv``). Returns the stored ledger.
     Applying the same payloads and ``loaded_at`` again writes the same table.
     """
-    # Bodies are parsed once; the quarantine, the upsert and the export share them.
-    items = envelopes.parse_items(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(envelopes.rejected_items(items), f"{out_dir}/quarantine")
-        records = envelopes.applicable(
-            envelopes.conform_raw(envelopes.envelope_records(items), loaded_at))
-        batch = ingest.select_load_window(records, as_of, days_back, full_refresh)
-        write_table(ingest.upsert(ledger, ingest.latest_records(batch)), f"{out_dir}/ledger")
-        state = ingest.latest_records(records)
-        csv_export.export_daily_csv(spark, state, export_path or f"{out_dir}/daily_csv",
-                                    as_of, days_back)
-    finally:
-        items.unpersist()
+    # Bodies are parsed once and stored; the quarantine, the upsert and the export share them.
+    # Payloads that landed twice stay in: a copy can't change which record is the last.
+    parsed = f"{run_dir(spark, 'load')}/items"
+    write_table(envelopes.parse_items(payloads), parsed)
+    items = spark.read.parquet(parsed)
+    write_table(envelopes.rejected_items(items), f"{out_dir}/quarantine")
+    records = envelopes.applicable(
+        envelopes.conform_raw(envelopes.envelope_records(items), loaded_at))
+    batch = ingest.select_load_window(records, as_of, days_back, full_refresh)
+    write_table(ingest.upsert(ledger, ingest.latest_records(batch)), f"{out_dir}/ledger")
+    csv_export.export_daily_csv(spark, ingest.latest_records(records),
+                                export_path or f"{out_dir}/daily_csv", as_of, days_back)
     return spark.read.parquet(f"{out_dir}/ledger")
 
 

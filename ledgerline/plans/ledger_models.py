@@ -63,8 +63,3 @@ def checked_models(tx: DataFrame) -> dict[str, DataFrame]:
         "rpt_spend": monthly_spend, "rpt_income": monthly_income,
         "rpt_savings": reports.rpt_savings(monthly_income, monthly_spend),
     }
-
-
-def all_models(raw: DataFrame, rules: Rules, as_of) -> dict[str, DataFrame]:
-    staged = staging.stage(raw, rules)
-    return downstream_models(staged, enrich.enrich(staged, rules), rules, as_of)

@@ -280,9 +280,11 @@ def payee_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payee_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = f"{run_dir(spark, 'payee-correction')}/ledger"
-    jobs.correct_stored_payees(_raw(spark, data_dir), _rules(spark, data_dir), out)
-    return spark.read.parquet(out)
+    """Corrects a stored ledger in place: a copy made for the run, so the data folder stays as it is."""
+    path = f"{run_dir(spark, 'payee-correction')}/ledger"
+    jobs.write_table(_raw(spark, data_dir), path)
+    jobs.correct_stored_payees(spark, _rules(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def build_ledger_models(spark: SparkSession, data_dir: str) -> DataFrame:

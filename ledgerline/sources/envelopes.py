@@ -22,10 +22,6 @@ from pyspark.sql import types as T
 from ledgerline.functions.dates import instant, parse_iso_date
 from ledgerline.schema import ENVELOPE, LEDGER_COLUMNS
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload id; copies landed more than once are identical rows."""
-    return payloads.dropDuplicates(["payload_id"])
-
 
 def parse_bodies(payloads: DataFrame) -> DataFrame:
     """Adds ``transactions``: the parsed array, NULL for an invalid body.
@@ -36,7 +32,7 @@ def parse_bodies(payloads: DataFrame) -> DataFrame:
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     documents = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(ENVELOPE), strict)
     parsed = F.when(F.size(documents) == 1, F.get(documents, F.lit(0)))
-    return (distinct_payloads(payloads)
+    return (payloads
             .select("payload_id", "budget_id", "fetched_at",
                     parsed.getField("data").getField("transactions").alias("transactions")))
 
@@ -47,7 +43,8 @@ def parse_items(payloads: DataFrame) -> DataFrame:
     Columns: payload_id, budget_id, fetched_at, ``invalid`` (the body has no
     transactions array), ``position`` (NULL for an invalid body or an empty
     array) and ``tx``, the typed object. Both the records and the quarantine
-    derive from this, so a load parses each body once.
+    derive from this, so a load parses each body once. Bodies are parsed where they are
+    read; a payload that landed twice gives its rows twice (see ``distinct_items``).
     """
     return (parse_bodies(payloads)
             .select("payload_id", "budget_id", "fetched_at",
@@ -56,6 +53,11 @@ def parse_items(payloads: DataFrame) -> DataFrame:
             .withColumn("position", F.col("position").cast("int")))
 
 
+def distinct_items(items: DataFrame) -> DataFrame:
+    """Each object of a payload once; copies landed more than once are identical rows."""
+    return items.dropDuplicates(["payload_id", "position"])
+
+
 FIELDS_AS_SENT = ["id", "date", "amount", "memo", "cleared", "approved", "flag_color",
                   "flag_name", "account_id", "account_name", "payee_id", "payee_name",
                   "category_id", "category_name", "transfer_account_id",
@@ -73,7 +75,7 @@ def envelope_records(items: DataFrame) -> DataFrame:
 
 def read_envelopes(payloads: DataFrame) -> DataFrame:
     """One row per transaction object of every valid body, typed by the schema."""
-    return envelope_records(parse_items(payloads))
+    return envelope_records(distinct_items(parse_items(payloads)))
 
 
 def conform_raw(envelopes: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -111,7 +113,7 @@ def rejected_items(items: DataFrame) -> DataFrame:
               .when(parse_iso_date(F.col("tx.date")).isNull(), F.lit("bad_date")))
     return (items.select("payload_id", "budget_id", "fetched_at", "position",
                          reason.cast("string").alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+            .filter(F.col("reason").isNotNull()).dropDuplicates(["payload_id", "position"]))
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
