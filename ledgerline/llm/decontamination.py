@@ -4,8 +4,10 @@ Edit distance between word sequences is turned into Hamming distance by a random
 CGK embedding): at each step the walk copies the current word and moves on or stays, as a
 random function of step and word says. Sequences a few edits apart fall into step again, so
 their embeddings agree at most places. Each repetition samples a few places of a walk of
-its own as a bucket; repetitions are added until passages at the similarity bound meet in a
-bucket with the wanted recall, as measured on edited copies of the benchmark items.
+its own as a bucket, anywhere in the length of the item. Repetitions are added until passages at
+the similarity bound meet in a bucket with the wanted recall. It is measured on edited copies of
+the benchmark items, for short and long items apart and for each way in which edits may lie; if
+it can't be reached, the search is refused.
 
 Windows have the length of the item they are held against. They are placed where a run of
 words of the item stands in the document: with a similarity of 0.8 or more, some run that long
@@ -24,7 +26,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,11 @@ from ledgerline.llm.storage import read
 SIMILARITY = 0.8
 RECALL = 0.99
 SAMPLED_PLACES = 2
+MOST_REPETITIONS = 1000
+#: Edited copies for each group of item lengths and each way in which edits may lie.
+COPIES = 200
+#: Word numbers in a block of windows that are walked together.
+BLOCK_WORDS = 1_000_000
 #: Limit on the benchmark's size, about 100 MB in a task.
 MOST_ITEM_WORDS = 5_000_000
 SEED = 11
@@ -63,21 +70,47 @@ def edit_distance(item: np.ndarray, area: np.ndarray) -> int:
     return int(row.min())
 
 
-def walk(sequences: np.ndarray, places: np.ndarray, repetition: int) -> np.ndarray:
-    """Bucket of each row (word numbers, padded with 0) in one repetition."""
+def walk(sequences: np.ndarray, lengths: np.ndarray, repetition: int) -> np.ndarray:
+    """Bucket of each row (word numbers, padded to one width) in one repetition.
+
+    A walk moves on at every other step or so, so the places lie in twice a row's own length.
+    A walk that gets past the last word goes on from the first.
+    """
     random = np.random.default_rng((SEED, repetition))
+    places = (random.random((SAMPLED_PLACES, 1)) * 2 * lengths).astype(np.int64)
     factors = random.integers(1, 1 << 62, int(places.max()) + 1, dtype=np.int64) | 1
     at, rows = np.zeros(len(sequences), np.int64), np.arange(len(sequences))
-    padded = np.column_stack((sequences, np.zeros(len(sequences), np.int64)))
     bucket = np.zeros(len(sequences), np.int64)
     for step, factor in enumerate(factors):
-        word = padded[rows, np.minimum(at, padded.shape[1] - 1)]
-        if step in places:
-            bucket = bucket * 1_000_003 + word
+        word = sequences[rows, at]
+        bucket = np.where((places == step).any(axis=0), bucket * 1_000_003 + word, bucket)
         at += (word * factor >> 40) & 1
+        at[at == lengths] = 0
     return bucket
 
 
+def edited_copies(words: np.ndarray, edits: int, random: np.random.Generator) -> list[list[int]]:
+    """Copies of an item with so many words changed, left out or added: anywhere, and side by side
+    at the start, in the middle and at the end. -1 stands for a word that no item has."""
+    copy = words.tolist()
+    for _ in range(edits):
+        at, kind = int(random.integers(0, len(copy))), int(random.integers(0, 3))
+        copy[at:at + (kind != 1)] = [] if kind == 0 and len(copy) > 1 else [-1]
+    copies = [copy]
+    for at in (0, int(random.integers(0, len(words) - edits + 1)), len(words) - edits):
+        gone, new = ((edits, 0), (0, edits), (edits, edits))[int(random.integers(0, 3))]
+        copies.append([*words[:at].tolist(), *[-1] * new, *words[at + gone:].tolist()])
+    return copies
+
+
+def stretch(words: np.ndarray, at: int, size: int) -> np.ndarray:
+    """So many words of a text from a place on, which may lie before its start; -1 where it has none."""
+    out = np.full(size, -1, np.int64)
+    part = words[max(0, at):max(0, at + size)]
+    out[max(0, -at):max(0, -at) + len(part)] = part
+    return out
+
+
 class Index:
     """Buckets of all benchmark items, with the runs that place their windows."""
 
@@ -97,9 +130,12 @@ class Index:
         for words in np.array([np.frombuffer(run, np.int64) for run in self.runs]).T:
             codes = codes * 1_000_003 + words
         self.codes = np.unique(codes)
-        self.places = []
-        if self.items:
-            self._add_repetitions(recall)
+        #: Items by the number of binary digits of their length, and the repetitions that each group needs.
+        self.groups = defaultdict(list)
+        for k, (_, words) in enumerate(self.items):
+            self.groups[len(words).bit_length()].append(k)
+        self.place_in_group = {k: place for members in self.groups.values() for place, k in enumerate(members)}
+        self.repetitions = {group: self._needed(members, recall) for group, members in self.groups.items()}
 
     def _padded(self, sequences: list[np.ndarray]) -> np.ndarray:
         out = np.zeros((len(sequences), max(map(len, sequences))), np.int64)
@@ -107,55 +143,71 @@ class Index:
             row[:len(words)] = words
         return out
 
-    def _add_repetitions(self, recall: float) -> None:
+    def _edits(self, item: int) -> int:
+        return math.floor(len(self.items[item][1]) * (1 - self.similarity) + 1e-9)
+
+    def _needed(self, members: list[int], recall: float) -> int:
+        """Repetitions until edited copies of these items meet them with the wanted recall,
+        whichever way the edits lie."""
         random = np.random.default_rng(SEED)
-        items = [self.items[k][1] for k in random.integers(0, len(self.items), 400)]
-        edited = []
-        for words in items:
-            copy = words.tolist()
-            for _ in range(math.floor(len(words) * (1 - self.similarity) + 1e-9)):
-                at, kind = int(random.integers(0, len(copy))), int(random.integers(0, 3))
-                copy[at:at + (kind != 1)] = [] if kind == 0 and len(copy) > 1 else [-1]
-            edited.append(np.array(copy, np.int64))
-        shortest = min(len(w) for _, w in self.items)
-        met = np.zeros(len(items), bool)
-        while met.mean() < recall and len(self.places) < 1000:
-            repetition = len(self.places)
-            self.places.append(np.sort(random.choice(max(2 * shortest, SAMPLED_PLACES), SAMPLED_PLACES, replace=False)))
-            met |= (walk(self._padded(items), self.places[-1], repetition)
-                    == walk(self._padded(edited), self.places[-1], repetition))
+        copies, keys = [], []
+        for item in np.array(members)[random.integers(0, len(members), COPIES)].tolist():
+            for copy in edited_copies(self.items[item][1], self._edits(item), random):
+                keys += [(len(copies), item, at) for found, at in sorted(self.windows(np.array(copy))) if found == item]
+                copies.append(np.array(copy))
+        met = np.zeros(len(copies), bool)
+        for repetition in range(MOST_REPETITIONS):
+            for block in self._blocks([key for key in keys if not met[key[0]]]):
+                lengths = np.array([len(self.items[item][1]) for _, item, _ in block])
+                same = (walk(self._stretches(copies, block), lengths, repetition)
+                        == walk(self._padded([self.items[item][1] for _, item, _ in block]), lengths, repetition))
+                met[[block[k][0] for k in np.flatnonzero(same)]] = True
+            reached = met.reshape(COPIES, -1).mean(axis=0).min()
+            if reached >= recall:
+                return repetition + 1
+        raise ValueError(f"edited copies of items like {self.items[members[0]][0]} are found with a recall of "
+                         f"{reached:.3f} after {MOST_REPETITIONS} repetitions, not {recall}")
+
+    def _blocks(self, keys: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+        """Windows (text, item, start) in blocks of bounded size; all are for items of one group."""
+        size = max(1, BLOCK_WORDS >> len(self.items[keys[0][1]][1]).bit_length()) if keys else 1
+        return (keys[low:low + size] for low in range(0, len(keys), size))
+
+    def _stretches(self, texts: Mapping[int, np.ndarray] | list[np.ndarray], block: list[tuple[int, int, int]]) -> np.ndarray:
+        return self._padded([stretch(texts[place], at, len(self.items[item][1])) for place, item, at in block])
 
     def windows(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(item, start) of the windows to look at; -1 stands for words that no item has."""
+        """(item, start) of the windows to look at; -1 stands for words that no item has. A window
+        starts before the text if the text begins within the item."""
         known = np.concatenate(([0], np.cumsum(words < 0)))
         starts = np.flatnonzero(known[self.run:] == known[:-self.run])
         code = np.zeros(len(starts), np.int64)
         for k in range(self.run):
             code = code * 1_000_003 + words[starts + k]
         places = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-        return {(item, max(0, at - offset)) for at in starts[self.codes[places] == code].tolist()
+        return {(item, at - offset) for at in starts[self.codes[places] == code].tolist()
                 for item, offset in self.runs.get(words[at:at + self.run].tobytes(), ())}
 
     def matches(self, texts: list[str | None]) -> list[tuple[int, int, int, int, float]]:
         """(text's position, item id, first word, words, similarity) of the best window for
         each text and item."""
-        documents, keys, get = {}, [], self.numbers.get
+        documents, keys, get = {}, defaultdict(list), self.numbers.get
         for place, text in enumerate(texts if self.items else []):
             words = np.array([get(w, -1) for w in words_of(text)], np.int64)
             if len(words) >= self.run and (found := self.windows(words)):
                 documents[place] = words
-                keys += [(place, *window) for window in sorted(found)]
+                for item, at in sorted(found):
+                    keys[len(self.items[item][1]).bit_length()].append((place, item, at))
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for low in range(0, len(keys), 20_000):
-            block = keys[low:low + 20_000]
-            padded = self._padded([documents[place][at:at + len(self.items[item][1])] for place, item, at in block])
-            own, met = np.array([item for _, item, _ in block]), np.zeros(len(block), bool)
-            for repetition, places in enumerate(self.places):
-                met |= walk(padded, places, repetition) == self.item_buckets(repetition)[own]
+        for group, block in ((group, block) for group in keys for block in self._blocks(keys[group])):
+            windows, met = self._stretches(documents, block), np.zeros(len(block), bool)
+            own = np.array([self.place_in_group[item] for _, item, _ in block])
+            lengths = np.array([len(self.items[item][1]) for _, item, _ in block])
+            for repetition in range(self.repetitions[group]):
+                met |= walk(windows, lengths, repetition) == self.item_buckets(group, repetition)[own]
             for k in np.flatnonzero(met).tolist():
                 place, item, at = block[k]
-                words = self.items[item][1]
-                room = math.floor(len(words) * (1 - self.similarity) + 1e-9)
+                words, room, at = self.items[item][1], self._edits(item), max(0, at)
                 area = documents[place][max(0, at - room):at + len(words) + room]
                 near = 1 - edit_distance(words, area) / len(words)
                 if near >= self.similarity - 1e-9:
@@ -163,12 +215,13 @@ class Index:
                     best[place, item] = max(best.get((place, item), (0.0, 0, 0)), (near, -at, size))
         return [(place, self.items[item][0], -at, size, near) for (place, item), (near, at, size) in sorted(best.items())]
 
-    def item_buckets(self, repetition: int) -> np.ndarray:
-        """Buckets of all items in a repetition, computed once."""
+    def item_buckets(self, group: int, repetition: int) -> np.ndarray:
+        """Buckets of a group's items in a repetition, computed once."""
         known = self.__dict__.setdefault("_buckets", {})
-        if repetition not in known:
-            known[repetition] = walk(self._padded([w for _, w in self.items]), self.places[repetition], repetition)
-        return known[repetition]
+        if (group, repetition) not in known:
+            members = [self.items[k][1] for k in self.groups[group]]
+            known[group, repetition] = walk(self._padded(members), np.array([len(w) for w in members]), repetition)
+        return known[group, repetition]
 
 
 def passage_search(items: DataFrame) -> Callable[[str], Column]:

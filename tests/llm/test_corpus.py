@@ -188,6 +188,24 @@ def test_edited_passages_are_found(spark):
     assert decontamination.find_passages(frames[0], frames[1].where("false")).count() == 0
 
 
+@pytest.mark.parametrize("short", [1, 5])
+def test_a_short_item_does_not_hide_edits_in_long_ones(short):
+    items = [(0, words("short", short)), *((k, words(f"item{k}w", 50)) for k in range(1, 101))]
+    index = decontamination.Index(items)
+    for edit in (lambda w: ["new"] * 10 + w[10:], lambda w: w[10:], lambda w: w[:40], lambda w: w[:40] + ["new"] * 10,
+                 lambda w: w[:20] + w[30:]):
+        texts = [" ".join(edit(text.split())) for _, text in items[1:]]
+        assert sum(m[1] == m[0] + 1 for m in index.matches(texts)) >= 97
+        inside = [f"{words('a', 40)} {text} {words('b', 40)}" for text in texts]
+        assert sum(m[1] == m[0] + 1 for m in index.matches(inside)) >= 97
+
+
+def test_a_recall_out_of_reach_is_refused(monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_REPETITIONS", 1)
+    with pytest.raises(ValueError, match="recall"):
+        decontamination.Index([(1, words("w", 50))])
+
+
 def test_embedding_links_match_all_pairs(spark):
     random_numbers = np.random.default_rng(3)
     centres = random_numbers.standard_normal((30, 16))
