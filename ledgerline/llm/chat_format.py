@@ -7,9 +7,9 @@ with the shorter one, the template has rewritten earlier turns, and the row says
 characters it changed. The text inside a span is found by rendering the turn with two probe
 texts: what both have in common is the template's own.
 
-A prefix holds the turns of the last `CONTEXT_TURNS`, so a very long conversation costs work
-in proportion to its length. Conversations are streamed through sorted partitions, so memory
-doesn't grow with them.
+Every prefix starts with the first turn, because a template may use or change any turn at any
+time. So work grows with the square of a conversation's length. Conversations are streamed
+through sorted partitions, and memory holds one of them at a time.
 
 Defined results: null roles and texts count as empty; turns go by number (nulls first), then
 role and text, and repeated rows are turns of their own; rows without a conversation id form
@@ -19,9 +19,7 @@ one conversation; an empty table gives an empty result; extra columns are not ca
 from __future__ import annotations
 
 import hashlib
-import os
 import re
-from collections import deque
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -29,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Turns = list[tuple[str, str]]
-CONTEXT_TURNS = 8
 
 #: Strings that chat models take for control marks; in a text they get a backslash after
 #: their first character, and one more for each that is already there.
@@ -63,14 +60,25 @@ def parse_turn(span: str) -> tuple[str, str]:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescape(role)), unescape(text)
 
 
-def _text_edges(template: Callable[[Turns], str], context: Turns, role: str) -> tuple[int, int]:
+def _in_common(one: str, two: str) -> int:
+    """Characters that two strings begin with alike, by halving: they may be very long."""
+    low, high = 0, min(len(one), len(two))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == two[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def _text_edges(template: Callable[[Turns], str], history: Turns, role: str) -> tuple[int, int]:
     """Characters of the template's own before and after the text of the next turn."""
-    one, two = (template([*context, (role, probe)]) for probe in ("0", "1"))
-    return len(os.path.commonprefix([one, two])), len(os.path.commonprefix([one[::-1], two[::-1]]))
+    one, two = (template([*history, (role, probe)]) for probe in ("0", "1"))
+    return _in_common(one, two), _in_common(one[::-1], two[::-1])
 
 
-def format_turns(turns: DataFrame, template: Callable[[Turns], str] = render,
-                 context_turns: int = CONTEXT_TURNS) -> DataFrame:
+def format_turns(turns: DataFrame, template: Callable[[Turns], str] = render) -> DataFrame:
     """One row per turn, in order within each partition.
 
     `conv_id`, `role`; `formatted`: what the turn adds to the output; `text_start` and
@@ -79,22 +87,19 @@ def format_turns(turns: DataFrame, template: Callable[[Turns], str] = render,
     """
 
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, context = None, deque(maxlen=context_turns)
+        current, history, shown = None, [], ""
         for batch in batches:
             rows = []
             for conv, role, text in zip(batch["conv"], batch["role"], batch["text"], strict=True):
                 if conv != current:
-                    current, shown = conv, ""
-                    context.clear()
-                else:
-                    shown = template([*context])
-                history = [*context]
+                    current, history, shown = conv, [], ""
                 longer = template([*history, (role, text)])
-                same = len(shown) if longer.startswith(shown) else len(os.path.commonprefix([shown, longer]))
+                same = _in_common(shown, longer)
                 before, after = _text_edges(template, history, role)
                 rows.append((conv, role, longer[same:], max(0, before - same), len(longer) - after - same,
                              role == "assistant", len(shown) - same))
-                context.append((role, text))
+                history.append((role, text))
+                shown = longer
             yield pd.DataFrame(rows, columns=["conv", "role", "formatted", "text_start", "text_end",
                                               "in_loss", "rewritten"])
 

@@ -139,6 +139,26 @@ def test_a_template_that_rewrites_history_is_noticed(spark):
     assert [r["rewritten"] > 0 for r in chat_format.format_turns(turns, forgetful).collect()] == [False, True]
 
 
+def test_a_template_sees_long_conversations_from_the_first_turn(spark):
+    # Made-up turns, and a template that puts the system prompt before the last user turn.
+    def moving(turns):
+        assert turns[0][0] == "system"
+        last = max((k for k, (role, _) in enumerate(turns) if role == "user"), default=0)
+        return "".join(f"{turns[0][1] if k == last else ''}[{role}]{text if k else ''};"
+                       for k, (role, text) in enumerate(turns))
+
+    talk = [("system", "Be brief."), *((("user", "assistant")[k % 2], f"turn {k}") for k in range(24))]
+    frame = spark.createDataFrame([(1, k, *turn) for k, turn in enumerate(talk)],
+                                  "conv_id long, turn long, role string, text string")
+    shown = ""
+    for k, row in enumerate(chat_format.format_turns(frame, moving).collect()):
+        longer = moving(talk[:k + 1])
+        same = len(os.path.commonprefix([shown, longer]))
+        assert (row["formatted"], row["rewritten"]) == (longer[same:], len(shown) - same)
+        assert row["formatted"][row["text_start"]:row["text_end"]] == talk[k][1]
+        shown = longer
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a@b.com_x@d.com", "x@y.z.", "1.2.3.4.5.6.7.8 300.1.1.1", "😀 é a@b.co 4111 1111 1111 1111 +1 (017) 555-7713",
