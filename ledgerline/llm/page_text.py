@@ -9,7 +9,8 @@ has them, and the lines of a marked article stay even if a copy of it lies next
 page marks an article, text outside it goes.
 
 Pages are dealt to tasks by ranges of (host, path), so a host with very many pages is
-spread over many tasks; a page at the edge of a range is compared inside it.
+spread over many tasks. Each range also gets the last page before it and the first page after
+it to compare with, so texts don't depend on where ranges end.
 
 Defined results: null or empty html gives an empty text; null and unparsable URLs sort as
 text; repeated rows keep their rows, and an empty table gives an empty result; extra
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import read
@@ -152,7 +153,8 @@ def _path_in_common(page: tuple, other: tuple | None) -> int:
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Streams pages in order, holding each back until its follower is known."""
+    """Streams pages in order, holding each back until its follower is known. Pages of other
+    ranges are only compared with."""
     before = held = None
 
     def finished(following: tuple | None) -> tuple:
@@ -164,23 +166,38 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for batch in batches:
         done = []
-        for host, path, page_id, url, html in batch.itertuples(index=False, name=None):
-            page = (host, path, page_id, url, page_lines(html))
-            if held is not None:
+        for host, path, page_id, url, html, own in batch.itertuples(index=False, name=None):
+            page = (host, path, page_id, url, page_lines(html), own)
+            if held is not None and held[5]:
                 done.append(finished(page))
             before, held = held, page
         yield pd.DataFrame(done, columns=["page_id", "url", "text"])
-    if held is not None:
+    if held is not None and held[5]:
         yield pd.DataFrame([finished(None)], columns=["page_id", "url", "text"])
 
 
+def _in_ranges(pages: DataFrame) -> DataFrame:
+    """Pages in order of `place`, dealt to tasks by ranges of it. The pages next to a range are
+    in it too, with `own` false."""
+    count = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ends = (pages.select("place").repartitionByRange(count, "place").select("place", F.spark_partition_id().alias("part"))
+            .groupBy("part").agg(F.min("place").alias("first"), F.max("place").alias("last")))
+    order = Window.orderBy("part")
+    ranges = ends.select("part", "first", "last", F.coalesce(F.lag("last").over(order), "first").alias("low"),
+                         F.coalesce(F.lead("first").over(order), "last").alias("high"))
+    dealt = pages.join(F.broadcast(ranges), F.col("place").between(F.col("low"), F.col("high")))
+    return (dealt.withColumn("own", F.col("place").between(F.col("first"), F.col("last")))
+            .repartitionById(count, "part").sortWithinPartitions("place"))
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url`, `text`, `n_chars` of every page."""
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
-    ordered = (pages.select(F.substring_index(address, "/", 1).alias("host"),
-                            F.regexp_replace(address, "^[^/]*", "").alias("path"),
-                            F.col("page_id").cast("string").alias("page_id"), "url", "html")
-               .repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id"))
+    placed = pages.select(F.struct(
+        F.substring_index(address, "/", 1).alias("host"), F.regexp_replace(address, "^[^/]*", "").alias("path"),
+        F.col("page_id").cast("string").alias("page_id"), F.xxhash64("url", "html").alias("content")).alias("place"),
+        "url", "html")
+    ordered = _in_ranges(placed).select("place.host", "place.path", "place.page_id", "url", "html", "own")
     texts = ordered.mapInPandas(_compare, "page_id string, url string, text string")
     return texts.select(F.col("page_id").cast(pages.schema["page_id"].dataType), "url", "text",
                         F.length("text").cast("long").alias("n_chars"))

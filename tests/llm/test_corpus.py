@@ -257,6 +257,22 @@ def test_lines_shared_with_the_neighbour_go(spark):
     assert found == {1: "First text", 2: "Second text", 3: ""}
 
 
+def test_page_text_does_not_depend_on_the_number_of_tasks(spark):
+    rows = [(k, f"http://a.org/n/{k:02}", f"<p>Site name</p><p>Story {k}</p><p>Imprint</p>") for k in range(40)]
+    frame = spark.createDataFrame([*rows, (None, None, None)], "page_id long, url string, html string").repartition(3)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", merging)}
+    try:
+        spark.conf.set(merging, "false")
+        for tasks in (1, 7, 60):
+            spark.conf.set("spark.sql.shuffle.partitions", tasks)
+            found = sorted((r["page_id"] or 0, r["text"]) for r in page_text.main_text(frame).collect())
+            assert found == sorted([(0, ""), *((k, f"Story {k}") for k in range(40))])
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_toxicity_is_learned_and_clauses_count(spark):
     random.seed(6)
     rows = [(k, " ".join(random.choice(["tree", "lake", "hill", "road"]) for _ in range(30))
