@@ -21,8 +21,7 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -115,28 +114,26 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
 def shared_lines(own: list[str], other: list[str]) -> set[int]:
     """Positions in `own` of a longest common subsequence with `other`.
 
-    The n-th copy of a line is matched with the n-th copy only, so each line has one
-    partner at most and the search is for a longest increasing run of partners.
+    A row of the usual table of lengths is kept as the bits of one number: a bit is 0 where the
+    length goes up. So a line can pair with any of its copies, and many copies cost no more.
     """
-    seen: Counter = Counter()
-    place = {}
+    places: defaultdict[str, int] = defaultdict(int)
     for at, line in enumerate(other):
-        seen[line] += 1
-        place[line, seen[line]] = at
-    seen.clear()
-    tops, tails, before = [], [], {}
-    for at, line in enumerate(own):
-        seen[line] += 1
-        partner = place.get((line, seen[line]))
-        if partner is None:
-            continue
-        rank = bisect_left(tops, partner)
-        before[at] = tails[rank - 1] if rank else None
-        tops[rank:rank + 1], tails[rank:rank + 1] = [partner], [at]
-    chosen, at = set(), tails[-1] if tails else None
-    while at is not None:
-        chosen.add(at)
-        at = before[at]
+        places[line] |= 1 << at
+    shared = [at for at, line in enumerate(own) if line in places]
+    full = (1 << len(other)) - 1
+    rows = [full]
+    for at in shared:
+        row = rows[-1]
+        paired = row & places[own[at]]
+        rows.append((row + paired | row - paired) & full)
+    chosen, end = set(), len(other)
+    for k in range(len(shared), 0, -1):
+        # Up to the last place where the length goes up; if it doesn't without this line, the line is chosen.
+        end = (~rows[k] & (1 << end) - 1).bit_length()
+        if end and rows[k - 1] >> end - 1 & 1:
+            chosen.add(shared[k - 1])
+            end -= 1
     return chosen
 
 

@@ -257,6 +257,20 @@ def test_lines_shared_with_the_neighbour_go(spark):
     assert found == {1: "First text", 2: "Second text", 3: ""}
 
 
+def test_shared_lines_are_a_longest_common_subsequence():
+    assert len(page_text.shared_lines(list("ABA"), list("BA"))) == 2
+    random.seed(8)
+    for _ in range(500):
+        own, other = (random.choices("ABCD", k=random.randrange(12)) for _ in range(2))
+        lengths = [[0] * (len(other) + 1) for _ in range(len(own) + 1)]
+        for i, line in enumerate(own):
+            for j, partner in enumerate(other):
+                lengths[i + 1][j + 1] = lengths[i][j] + 1 if line == partner else max(lengths[i][j + 1], lengths[i + 1][j])
+        chosen = sorted(page_text.shared_lines(own, other))
+        rest = iter(other)
+        assert len(chosen) == lengths[-1][-1] and all(own[at] in rest for at in chosen)
+
+
 def test_page_text_does_not_depend_on_the_number_of_tasks(spark):
     rows = [(k, f"http://a.org/n/{k:02}", f"<p>Site name</p><p>Story {k}</p><p>Imprint</p>") for k in range(40)]
     frame = spark.createDataFrame([*rows, (None, None, None)], "page_id long, url string, html string").repartition(3)
