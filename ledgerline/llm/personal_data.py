@@ -34,7 +34,7 @@ BASE = {
 NEEDED = {"email": "@", "phone": "[+]"}
 #: Candidates of the judged kinds.
 JUDGED = {
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{20,}+",
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+",
     "local_phone": r"(?<![0-9+(-])(?<![0-9] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
 }
 KINDS = [*BASE, *JUDGED]

@@ -177,6 +177,16 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [(s["start"], s["end"]) for s in card if s["kind"] == "card"] == [(11, 30)]
 
 
+def test_a_secret_may_begin_with_many_letters(spark):
+    # Made-up secret; its first digit comes late.
+    secret = "Abcdefghij" * 6 + "1234567890" * 2
+    frame = spark.createDataFrame([(1, f"token = {secret} end"), (2, "x" * 200_000)], "doc_id long, text string")
+    weights = {kind: [1.0, 1.0, 1.0, -1.5] for kind in personal_data.JUDGED}
+    spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"] if s["kind"] == "secret"]
+             for r in personal_data.find(frame, "text", weights).collect()}
+    assert spans == {1: [("secret", 8, 8 + len(secret))], 2: []}
+
+
 def test_labelers_that_agree_are_trusted():
     posterior = personal_data.estimate({(1, 1, 1): 50, (1, 1, 0): 40, (0, 0, 1): 100, (0, 0, 0): 100})
     assert posterior[1, 1, 0] > 0.9 > 0.1 > posterior[0, 0, 1]
