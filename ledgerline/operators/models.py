@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import week_start
+from ledgerline.functions.rules import Rules
+from ledgerline.operators import enrich, staging
+
 STARTING_BALANCE = "Starting Balance"
 
 SPEND_COLUMNS = [
@@ -43,3 +47,13 @@ def spend(tx: DataFrame) -> DataFrame:
 def income(tx: DataFrame) -> DataFrame:
     """Inflow-category rows other than starting balances and transfers; interest counts."""
     return tx.filter(is_income()).select(*INCOME_COLUMNS)
+
+
+def weekly_spend_places(rows: DataFrame, rules: Rules, keep: list[str]) -> DataFrame:
+    """Every ledger row with the week and amount it counts for in the weekly totals; both NULL if in none."""
+    typed = staging.correct_payees(rows, rules).withColumn(
+        "transaction_type", enrich.transaction_type(F.col("payee_name")))
+    counts = F.coalesce(staging.is_settled(typed) & is_spend(), F.lit(False))
+    amount_spent = enrich.currency_columns(F.col("amount"))[1]
+    return typed.select("id", "budget_id", *keep, F.when(counts, week_start(F.col("date"))).alias("first_day_of_week"),
+                        F.when(counts, amount_spent).alias("amount_spent"))

@@ -78,6 +78,10 @@ QUERY_SQL = {
     "extract_payee_questions": "last_purchase_questions",
     "last_purchase_lookup": "last_purchase_matches",
     "last_purchase_answers": "last_purchase_answers",
+    "split_category_lines": "split_category_lines",
+    "merchant_recurrence": "regular_payees",
+    "suggest_payee_rules": "payee_rule_suggestions",
+    "suggest_missing_categories": "category_suggestions",
     "quality_report": "key_checks",
     "build_ledger_models": "key_checks",
 }

@@ -73,6 +73,10 @@ def top_payee_per_week(spend: DataFrame) -> DataFrame:
     per_payee = (dated(spend).filter(F.col("payee_name").isNotNull())
                  .groupBy("budget_id", "first_day_of_week", "payee_name")
                  .agg(money.money_sum(F.col("amount_spent")).alias("top_payee_spend")))
+    return _top_payees(per_payee)
+
+
+def _top_payees(per_payee: DataFrame) -> DataFrame:
     top = top_per_group(per_payee, ["budget_id", "first_day_of_week"],
                         [F.col("top_payee_spend").desc_nulls_last(), F.col("payee_name").asc()])
     return top.select("budget_id", "first_day_of_week",
@@ -80,8 +84,22 @@ def top_payee_per_week(spend: DataFrame) -> DataFrame:
 
 
 def rpt_weekly_spend(spend: DataFrame) -> DataFrame:
-    wow = week_over_week(weekly_totals(spend))
-    top = top_payee_per_week(spend)
+    return _weekly_report(weekly_totals(spend), top_payee_per_week(spend))
+
+
+def weekly_report_from_sums(sums: DataFrame) -> DataFrame:
+    """The weekly report from partial sums per budget, week and payee, as ``history.signed_changes`` gives them."""
+    def summed(*keys: str) -> DataFrame:
+        total = F.when(F.sum("amounts") > 0, F.sum("amount")).cast(money.MODEL_SUM)
+        return sums.groupBy(*keys).agg(total.alias("total_spend"), F.sum("rows").alias("rows")).filter("rows > 0")
+
+    week = ["budget_id", "first_day_of_week"]
+    per_payee = summed(*week, "payee_name").withColumnRenamed("total_spend", "top_payee_spend")
+    return _weekly_report(summed(*week).drop("rows"), _top_payees(per_payee))
+
+
+def _weekly_report(totals: DataFrame, top: DataFrame) -> DataFrame:
+    wow = week_over_week(totals)
     return (wow.join(top, ["budget_id", "first_day_of_week"], "left")
             .select("budget_id", "first_day_of_week", "total_spend", "previous_week_spend",
                     "pct_change", "top_payee_name", "top_payee_spend"))

@@ -9,7 +9,6 @@ written table rather than from the raw inputs.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from ledgerline.operators import adhoc, chat, enrich, ingest, quality, staging
 from ledgerline.plans.ledger_models import MODEL_NAMES, downstream_models
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.session import run_dir
-from ledgerline.sources import csv_export, envelopes
+from ledgerline.sources import csv_export, envelopes, versions
 
 # Independent models are written by this many concurrent Spark jobs.
 MODEL_THREADS = 4
@@ -63,31 +62,10 @@ def build_ledger_models(spark: SparkSession, raw: DataFrame, rules: Rules, as_of
     return report
 
 
-def replace_table(df: DataFrame, path: str) -> str:
-    """Put a new version in place of the table at ``path``; returns where the old one is kept.
-
-    The new version is written beside the table and swapped in by rename once it is
-    complete, so a failed run leaves the old table as it was. ``df`` may read the table.
-    """
-    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
-    new, old = f"{path}-new-{run}", f"{path}-before-{run}"
-    df.write.parquet(new)
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    table = hadoop_path(path)
-    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(table, hadoop_path(old)):
-        raise OSError(f"{path} could not be moved; its new version is at {new}")
-    if not fs.rename(hadoop_path(new), table):
-        fs.rename(hadoop_path(old), table)
-        raise OSError(f"{new} could not be put in place of {path}")
-    spark.catalog.refreshByPath(path)
-    return old
-
-
-def correct_stored_payees(spark: SparkSession, rules: Rules, path: str) -> str:
-    """Correct the payee names of the ledger stored at ``path``; later runs read the result."""
-    raw = spark.read.parquet(path)
-    return replace_table(staging.correct_payees(raw, rules).select(*LEDGER_COLUMNS), path)
+def correct_stored_payees(spark: SparkSession, rules: Rules, root: str) -> None:
+    """Correct the payee names of the ledger whose versions are stored under ``root``; later runs read the result."""
+    raw = versions.read_current(spark, root)
+    versions.store_version(staging.correct_payees(raw, rules).select(*LEDGER_COLUMNS), root)
 
 
 def load_records(payloads: DataFrame, loaded_at: dt.datetime) -> DataFrame:
@@ -125,3 +103,22 @@ def write_weekly_digest(raw: DataFrame, as_of, out_path: str, limit: int = 200)
 
 def write_conversation_history(messages: DataFrame, out_path: str, n: int = 20) -> None:
     write_table(chat.conversation_history(messages, n), out_path)
+
+
+def scheduled_refresh(spark: SparkSession, ledger: DataFrame, payloads: DataFrame, rules: Rules, root: str,
+                      as_of, loaded_at: dt.datetime, days_back: int = 14, limit: int = 200) -> str:
+    """The whole scheduled run: load, correct payees, build and check the models, write the digest.
+
+    Each stage reads what the one before it stored. All tables of the run lie in one new version
+    under ``root``, which is published at the end: ``ledger``, ``models``, ``weekly_digest``, and
+    ``load`` with the quarantine and the CSV export. A failed stage or key check stops the run before
+    the digest, and the version before stays in use. Returns the folder of the new version.
+    """
+    version = versions.new_version(root)
+    loaded = run_load(spark, ledger, payloads, f"{version}/load", as_of, loaded_at, days_back)
+    write_table(staging.correct_payees(loaded, rules).select(*LEDGER_COLUMNS), f"{version}/ledger")
+    corrected = spark.read.parquet(f"{version}/ledger")
+    build_ledger_models(spark, corrected, rules, as_of, f"{version}/models")
+    write_weekly_digest(corrected, as_of, f"{version}/weekly_digest", limit)
+    versions.publish(spark, root, version)
+    return version

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.rules import Rules
-from ledgerline.operators import (accounts, adhoc, approx, cadence, chat, enrich, ingest, models,
-                                  payees, quality, reports, staging, transfers)
-from ledgerline.plans import jobs, params
+from ledgerline.operators import (accounts, adhoc, approx, cadence, chat, enrich, history, ingest,
+                                  models, payees, quality, recurrence, reports, splits, staging,
+                                  transfers)
+from ledgerline.plans import jobs, monthly_refresh, params
 from ledgerline.plans.ledger_models import checked_models
 from ledgerline.plans.ledger_models import transactions as build_transactions
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.session import run_dir
-from ledgerline.sources import csv_export, envelopes, tables
+from ledgerline.sources import csv_export, envelopes, tables, versions
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,10 +282,10 @@ def payee_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payee_correction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrects a stored ledger in place: a copy made for the run, so the data folder stays as it is."""
-    path = f"{run_dir(spark, 'payee-correction')}/ledger"
-    jobs.write_table(_raw(spark, data_dir), path)
-    jobs.correct_stored_payees(spark, _rules(spark, data_dir), path)
-    return spark.read.parquet(path)
+    root = f"{run_dir(spark, 'payee-correction')}/ledger"
+    versions.store_version(_raw(spark, data_dir), root)
+    jobs.correct_stored_payees(spark, _rules(spark, data_dir), root)
+    return versions.read_current(spark, root)
 
 
 def build_ledger_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,6 +300,24 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(checked_models(spark.read.parquet(path)))
 
 
+# Upkeep of payees and categories.
+
+def suggest_payee_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payees.suggest_payee_rules(_tx(spark, data_dir))
+
+
+def suggest_missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payees.suggest_missing_categories(_tx(spark, data_dir))
+
+
+def split_category_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.category_lines(stage_transactions(spark, data_dir))
+
+
+def merchant_recurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recurrence.merchant_recurrence(_spend(spark, data_dir), params.REPORT_AS_OF)
+
+
 # Approximate summaries of spending.
 
 def approx_distinct_payees_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,6 +408,38 @@ def daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.read_daily_csv(spark, out)
 
 
+def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    version = jobs.scheduled_refresh(
+        spark, _raw(spark, data_dir), _payloads(spark, data_dir), _rules(spark, data_dir),
+        f"{run_dir(spark, 'scheduled')}/ledger", params.LOAD_AS_OF, params.LOADED_AT, params.LOAD_DAYS_BACK,
+        params.PAYEE_LIMIT)
+    return spark.read.parquet(f"{version}/weekly_digest")
+
+
+def refresh_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads all payloads into a monthly copy of the ledger, and compares the monthly figures."""
+    rules = _rules(spark, data_dir)
+    stored = monthly_refresh.store_monthly(_raw(spark, data_dir), rules, run_dir(spark, "monthly"))
+    return monthly_refresh.refresh_touched_months(spark, stored, _payloads(spark, data_dir), rules, params.LOADED_AT)
+
+
+def ledger_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = f"{run_dir(spark, 'history')}/ledger_versions"
+    jobs.write_table(history.version_history(_raw(spark, data_dir), _records(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def weekly_spend_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the revision log and the weekly totals after the last load; returns the log."""
+    out = run_dir(spark, "revisions")
+    states = history.transaction_states(_raw(spark, data_dir), _records(spark, data_dir))
+    jobs.write_table(models.weekly_spend_places(states, _rules(spark, data_dir), keep=["loaded"]), f"{out}/states")
+    stored = spark.read.parquet(f"{out}/states")
+    jobs.write_table(history.weekly_spend_revisions(stored), f"{out}/revisions")
+    jobs.write_table(history.latest_weekly_totals(stored), f"{out}/weekly_totals")
+    return spark.read.parquet(f"{out}/revisions")
+
+
 # The chat bot's tables.
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ and the load rules are applied as column expressions:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,22 +23,29 @@ from pyspark.sql import types as T
 from ledgerline.functions.dates import instant, parse_iso_date
 from ledgerline.schema import ENVELOPE, LEDGER_COLUMNS
 
+#: Field of the object put after a body, to see that the body ends where it should.
+END_MARK = "__end_of_body"
 
-def parse_bodies(payloads: DataFrame) -> DataFrame:
+
+def parse_bodies(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Adds ``transactions``: the parsed array, NULL for an invalid body.
 
-    A body is read as the only element of an array, because the parser would otherwise
-    stop after a first valid document and ignore whatever follows it.
+    A body is read as the first of two elements of an array, the second being a marker. The
+    parser would otherwise stop after a first valid document, or at a bracket that closes the
+    array too soon, and ignore whatever follows.
     """
     strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    documents = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), T.ArrayType(ENVELOPE), strict)
-    parsed = F.when(F.size(documents) == 1, F.get(documents, F.lit(0)))
+    marked = T.StructType([*ENVELOPE.fields, T.StructField(END_MARK, T.BooleanType())])
+    documents = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{END_MARK}":true}}]')),
+                            T.ArrayType(marked), strict)
+    whole = (F.size(documents) == 2) & F.get(documents, F.lit(1)).getField(END_MARK)
+    parsed = F.when(whole, F.get(documents, F.lit(0)))
     return (payloads
-            .select("payload_id", "budget_id", "fetched_at",
+            .select("payload_id", "budget_id", "fetched_at", *keep,
                     parsed.getField("data").getField("transactions").alias("transactions")))
 
 
-def parse_items(payloads: DataFrame) -> DataFrame:
+def parse_items(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per transaction object, plus one row per invalid body.
 
     Columns: payload_id, budget_id, fetched_at, ``invalid`` (the body has no
@@ -45,9 +53,10 @@ def parse_items(payloads: DataFrame) -> DataFrame:
     array) and ``tx``, the typed object. Both the records and the quarantine
     derive from this, so a load parses each body once. Bodies are parsed where they are
     read; a payload that landed twice gives its rows twice (see ``distinct_items``).
+    ``keep`` names further columns of the payloads to carry along.
     """
-    return (parse_bodies(payloads)
-            .select("payload_id", "budget_id", "fetched_at",
+    return (parse_bodies(payloads, keep)
+            .select("payload_id", "budget_id", "fetched_at", *keep,
                     F.col("transactions").isNull().alias("invalid"),
                     F.posexplode_outer("transactions").alias("position", "tx"))
             .withColumn("position", F.col("position").cast("int")))
@@ -100,19 +109,23 @@ def applicable(records: DataFrame) -> DataFrame:
     return records.filter(F.col("id").isNotNull() & F.col("date").isNotNull())
 
 
-def rejected_items(items: DataFrame) -> DataFrame:
+def rejection() -> Column:
+    """Why an item of ``parse_items`` can't be loaded; NULL if it can."""
+    reason = (F.when(F.col("invalid"), F.lit("invalid_body"))
+              .when(F.col("position").isNull(), F.lit(None))
+              .when(F.col("tx.id").isNull(), F.lit("null_id"))
+              .when(parse_iso_date(F.col("tx.date")).isNull(), F.lit("bad_date")))
+    return reason.cast("string")
+
+
+def rejected_items(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rejected bodies and records of ``parse_items``, with the reason.
 
     ``invalid_body`` (position NULL) for a body without a transactions array;
     ``null_id`` for an object without id; otherwise ``bad_date`` for an object
     whose date is absent, malformed or not a real calendar date.
     """
-    reason = (F.when(F.col("invalid"), F.lit("invalid_body"))
-              .when(F.col("position").isNull(), F.lit(None))
-              .when(F.col("tx.id").isNull(), F.lit("null_id"))
-              .when(parse_iso_date(F.col("tx.date")).isNull(), F.lit("bad_date")))
-    return (items.select("payload_id", "budget_id", "fetched_at", "position",
-                         reason.cast("string").alias("reason"))
+    return (items.select("payload_id", "budget_id", "fetched_at", "position", rejection().alias("reason"), *keep)
             .filter(F.col("reason").isNotNull()).dropDuplicates(["payload_id", "position"]))
 
 

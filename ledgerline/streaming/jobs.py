@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schema
+from ledgerline.functions.rules import Rules
 from ledgerline.operators import reports
 from ledgerline.plans import params
 from ledgerline.plans.ledger_models import transactions
@@ -17,8 +18,8 @@ from ledgerline.operators.models import spend
 from ledgerline.session import run_dir
 from ledgerline.sources import tables
 from ledgerline.streaming.chat_stream import run_chat_stream
-from ledgerline.streaming.ledger_stream import (change_path, complete_folders, current_ledger,
-                                                 current_ledger_before, run_payload_stream)
+from ledgerline.streaming.ledger_stream import current_ledger, run_payload_stream
+from ledgerline.streaming.weekly_sums import latest_report, weekly_report_writer
 
 
 #: Files of one micro-batch, so that a backlog doesn't arrive at once.
@@ -41,64 +42,21 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ledger(spark, f"{out}/ledger", initial)
 
 
-def weekly_report(ledger: DataFrame, rules) -> DataFrame:
+def weekly_report(ledger: DataFrame, rules: Rules) -> DataFrame:
     return reports.rpt_weekly_spend(spend(transactions(ledger, rules)))
 
 
-def weekly_report_writer(spark: SparkSession, root: str, initial: DataFrame, rules,
-                         report_root: str):
-    """After each micro-batch, refresh the weekly report of the budgets it touched.
-
-    A batch can only change the budgets of its winners and the budgets those ids
-    belonged to before; their weeks are recomputed from the merged ledger and
-    every other budget's rows are carried over from the previous report version.
-    The first report covers every budget.
-    """
-
-    def write(batch_id: int) -> None:
-        ledger = current_ledger(spark, root, initial)
-        previous = latest_report(spark, report_root, before=batch_id)
-        if previous is None:
-            report = weekly_report(ledger, rules)
-        else:
-            winners = spark.read.parquet(change_path(root, batch_id))
-            earlier = current_ledger_before(spark, root, initial, batch_id)
-            touched = (winners.select("budget_id")
-                       .unionByName(earlier.join(winners.select("id"), "id", "left_semi")
-                                    .select("budget_id"))
-                       .distinct())
-            fresh = weekly_report(ledger.join(touched, "budget_id", "left_semi"), rules)
-            kept = spark.read.parquet(previous).join(touched, "budget_id", "left_anti")
-            report = kept.unionByName(fresh)
-        report.write.mode("overwrite").parquet(report_path(report_root, batch_id))
-
-    return write
-
-
-def report_path(report_root: str, batch_id: int) -> str:
-    return f"{report_root}/batch={batch_id:010d}"
-
-
-def latest_report(spark: SparkSession, report_root: str, before: int | None = None):
-    done = [p for p in complete_folders(spark, report_root)
-            if before is None or int(p.rsplit("=", 1)[1]) < before]
-    return done[-1] if done else None
-
-
 def stream_weekly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "weekly-stream")
     rules = tables.read_rules(spark, data_dir)
     payloads = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema.PAYLOADS).parquet(
         table_stream_path(data_dir, tables.PAYLOADS))
     initial = tables.read_ledger(spark, data_dir)
-    root = f"{out}/ledger"
+    root, report_root = f"{out}/ledger", f"{out}/report"
     run_payload_stream(spark, payloads, root, f"{out}/checkpoint", params.LOAD_DAYS_BACK,
-                       after_write=weekly_report_writer(spark, root, initial, rules,
-                                                        f"{out}/report"))
-    latest = latest_report(spark, f"{out}/report")
-    if latest is None:
-        return weekly_report(current_ledger(spark, root, initial), rules)
-    return spark.read.parquet(latest)
+                       after_write=weekly_report_writer(spark, root, initial, rules, report_root))
+    latest = latest_report(spark, report_root)
+    return weekly_report(initial, rules) if latest is None else latest
 
 
 def stream_chat_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,56 +32,23 @@ from ledgerline.functions.dates import utc_date
 from ledgerline.operators import ingest
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.sources import envelopes
+from ledgerline.streaming.batch_log import batch_folder, finished_folders, log_finished
 
 PROVENANCE = ["src_fetched_at", "src_payload_id", "src_position"]
-BATCH_PREFIX = "batch="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def change_path(root: str, batch_id: int) -> str:
-    return f"{root}/changes/{BATCH_PREFIX}{batch_id:010d}"
-
-
-def quarantine_path(root: str, batch_id: int) -> str:
-    return f"{root}/quarantine/{BATCH_PREFIX}{batch_id:010d}"
+    return batch_folder(f"{root}/changes", batch_id)
 
 
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected bodies and records of all micro-batches; a payload that landed again counts once."""
-    folders = complete_folders(spark, f"{root}/quarantine")
+    folders = finished_folders(spark, root, "quarantine")
     if not folders:
         raise FileNotFoundError(f"no micro-batch has written to {root}/quarantine")
     return spark.read.parquet(*folders).dropDuplicates(["payload_id", "position"])
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """``batch=`` folders under ``parent`` whose write completed (Spark's ``_SUCCESS``)."""
-    jvm, p, fs = _fs(spark, parent)
-    if not fs.exists(p):
-        return []
-    done = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(BATCH_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(f"{parent}/{name}")
-    return sorted(done)
-
-
-def complete_changes(spark: SparkSession, root: str) -> list[str]:
-    """Folders of the change log whose write completed."""
-    return complete_folders(spark, f"{root}/changes")
-
-
-def _batch_id(path: str) -> int:
-    return int(path.rsplit("=", 1)[1])
-
-
 def batch_winners(items: DataFrame, applied_at: dt.datetime, days_back: int = 14) -> DataFrame:
     """Per id, the last applicable record of these parsed items within each payload's window."""
     records = envelopes.applicable(envelopes.conform_raw(envelopes.envelope_records(items), applied_at))
@@ -95,35 +62,58 @@ def batch_winners(items: DataFrame, applied_at: dt.datetime, days_back: int = 14
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """One row per id: the change with the latest provenance."""
-    row = F.struct(*[F.col(c) for c in LEDGER_COLUMNS if c != "id"])
-    order = F.struct(*[F.col(c) for c in PROVENANCE])
-    return (changes.groupBy("id").agg(F.max_by(row, order).alias("__c"))
-            .select("id", "__c.*"))
+    """One row per id with its provenance: the change with the latest one."""
+    row = F.struct(*[F.col(c) for c in [*LEDGER_COLUMNS, *PROVENANCE] if c != "id"])
+    return changes.groupBy("id").agg(F.max_by(row, F.struct(*PROVENANCE)).alias("__c")).select("id", "__c.*")
 
 
-def current_ledger(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
-    """The initial ledger with every logged change applied."""
-    return _merged(spark, initial, complete_changes(spark, root))
+def logged_changes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The change log of all complete micro-batches (before ``before``); None if there are none."""
+    folders = finished_folders(spark, root, "changes", before)
+    return spark.read.parquet(*folders) if folders else None
+
 
+def newer_than(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """Changes whose provenance is later than that of the known row of their id, if it has one."""
+    then = known.select("id", F.struct(*PROVENANCE).alias("__then")).filter(F.col(PROVENANCE[0]).isNotNull())
+    return (changes.join(then, "id", "left")
+            .filter(F.col("__then").isNull() | (F.struct(*PROVENANCE) > F.col("__then"))).drop("__then"))
 
-def current_ledger_before(spark: SparkSession, root: str, initial: DataFrame,
-                          batch_id: int) -> DataFrame:
-    """The ledger as it stood before micro-batch ``batch_id`` was applied."""
-    paths = [p for p in complete_changes(spark, root) if _batch_id(p) < batch_id]
-    return _merged(spark, initial, paths)
 
+def has_provenance(base: DataFrame) -> bool:
+    """Whether the table is a compacted log: it still knows which payload each change came from."""
+    return set(PROVENANCE) <= set(base.columns)
 
-def _merged(spark: SparkSession, initial: DataFrame, paths: list[str]) -> DataFrame:
-    if not paths:
-        return initial.select(*LEDGER_COLUMNS)
-    changes = spark.read.parquet(*paths)
-    return ingest.upsert(initial, latest_changes(changes))
+
+def _merged(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
+    """The initial table with every logged change applied, and the provenance of changed rows."""
+    columns = [*LEDGER_COLUMNS, *PROVENANCE]
+    changes = logged_changes(spark, root)
+    if has_provenance(initial):
+        base = initial.select(*columns)
+    else:
+        base = initial.select(*LEDGER_COLUMNS, F.lit(None).cast("timestamp").alias(PROVENANCE[0]),
+                              F.lit(None).cast("long").alias(PROVENANCE[1]), F.lit(None).cast("int").alias(PROVENANCE[2]))
+    if changes is None:
+        return base
+    latest = latest_changes(changes).select(*columns)
+    if has_provenance(initial):
+        latest = newer_than(latest, base)
+    return base.join(latest.select("id"), "id", "left_anti").select(*columns).unionByName(latest)
+
+
+def current_ledger(spark: SparkSession, root: str, initial: DataFrame) -> DataFrame:
+    """The initial ledger with every logged change applied."""
+    return _merged(spark, root, initial).select(*LEDGER_COLUMNS)
 
 
 def compact(spark: SparkSession, root: str, initial: DataFrame, out_path: str) -> None:
-    """Write the current ledger as a new base table (start a new log against it)."""
-    current_ledger(spark, root, initial).write.mode("overwrite").parquet(out_path)
+    """Write the current ledger as a new base table (start a new log against it).
+
+    The base keeps the provenance of its rows, so a payload older than a folded change still
+    doesn't overwrite it.
+    """
+    _merged(spark, root, initial).write.mode("overwrite").parquet(out_path)
 
 
 def apply_payload_batches(spark: SparkSession, root: str, days_back: int = 14,
@@ -134,11 +124,13 @@ def apply_payload_batches(spark: SparkSession, root: str, days_back: int = 14,
         applied_at = dt.datetime.now(dt.timezone.utc)
         items = envelopes.parse_items(batch).persist()
         try:
-            envelopes.rejected_items(items).write.mode("overwrite").parquet(quarantine_path(root, batch_id))
+            envelopes.rejected_items(items).write.mode("overwrite").parquet(
+                batch_folder(f"{root}/quarantine", batch_id))
             batch_winners(items, applied_at, days_back).write.mode("overwrite").parquet(
                 change_path(root, batch_id))
         finally:
             items.unpersist()
+        log_finished(spark, root, batch_id)
         if after_write is not None:
             after_write(batch_id)
 

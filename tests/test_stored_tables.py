@@ -6,24 +6,32 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import ingest
-from ledgerline.plans import jobs
-from ledgerline.sources import envelopes
+from ledgerline.sources import envelopes, versions
 
 
-def test_a_table_is_replaced_at_its_own_path(spark, tmp_path):
-    path = str(tmp_path / "table")
-    spark.range(5).write.parquet(path)
-    old = jobs.replace_table(spark.read.parquet(path).selectExpr("id + 10 as id"), path)
-    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == [10, 11, 12, 13, 14]
-    assert spark.read.parquet(old).count() == 5
+def test_a_new_version_takes_the_place_of_the_old_one(spark, tmp_path):
+    root = str(tmp_path / "table")
+    versions.store_version(spark.range(5), root)
+    versions.store_version(versions.read_current(spark, root).selectExpr("id + 10 as id"), root)
+    assert sorted(r["id"] for r in versions.read_current(spark, root).collect()) == [10, 11, 12, 13, 14]
 
 
 def test_a_failed_run_leaves_the_table(spark, tmp_path):
-    path = str(tmp_path / "table")
-    spark.range(5).write.parquet(path)
+    root = str(tmp_path / "table")
+    versions.store_version(spark.range(5), root)
     with pytest.raises(Exception, match="made to fail"):
-        jobs.replace_table(spark.read.parquet(path).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
-    assert spark.read.parquet(path).count() == 5
+        versions.store_version(versions.read_current(spark, root).select(
+            F.raise_error(F.lit("made to fail")).cast("long").alias("id")), root)
+    assert versions.read_current(spark, root).count() == 5
+
+
+@pytest.mark.parametrize("rest", ["", " \n", "]", "] and more", "} x", ', {"data": {}}', "] , {"])
+def test_nothing_may_follow_a_body(spark, rest):
+    body = '{"data": {"transactions": [{"id": "a", "date": "2025-05-01"}]}}'
+    landed = spark.createDataFrame([(1, "b", body + rest)], "payload_id long, budget_id string, body string").withColumn(
+        "fetched_at", F.lit("2025-05-02").cast("timestamp"))
+    reasons = [r["reason"] for r in envelopes.quarantine(landed).collect()]
+    assert reasons == ([] if not rest.strip() else ["invalid_body"])
 
 
 def test_bodies_are_parsed_before_any_shuffle(spark):

@@ -9,14 +9,17 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerline import schema
 from ledgerline.functions.rules import Rules
 from ledgerline.operators.chat import normalize_chat_events
 from ledgerline.schema import TRANSACTION_FIELDS
 from ledgerline.streaming.chat_stream import run_chat_stream
-from ledgerline.streaming.jobs import latest_report, weekly_report, weekly_report_writer
+from ledgerline.streaming.batch_log import finished_batches, log_finished
+from ledgerline.streaming.jobs import weekly_report
 from ledgerline.streaming.ledger_stream import compact, current_ledger, run_payload_stream
+from ledgerline.streaming.weekly_sums import latest_report, weekly_report_writer
 from tests import brute
 from tests.conftest import data_root
 
@@ -59,7 +62,7 @@ def _run_ledger_stream(spark, d, seed, per_file, max_files):
     run()
     current = current_ledger(spark, f"{work}/ledger", initial)
     compact(spark, f"{work}/ledger", initial, f"{work}/base")
-    base = spark.read.parquet(f"{work}/base")
+    base = spark.read.parquet(f"{work}/base").select(*current.columns)
     assert base.exceptAll(current).count() == 0 and current.exceptAll(base).count() == 0
     return {r["id"]: r for r in current.collect()}
 
@@ -121,7 +124,61 @@ def test_weekly_report_refresh_equals_batch_report(spark):
     run()
     _land(table, order[40:], landing, "second", 9)
     run()
-    maintained = spark.read.parquet(latest_report(spark, reports))
+    maintained = latest_report(spark, reports)
     expected = weekly_report(current_ledger(spark, root, initial), rules)
     assert maintained.count() == expected.count()
     assert maintained.exceptAll(expected.select(*maintained.columns)).count() == 0
+
+
+def _payload(spark, payload_id: int, fetched: str, week: str, amount: int, budget: str = "b1"):
+    body = ('{"data": {"transactions": [{"id": "t1", "date": "%s", "amount": %d, "cleared": "cleared", '
+            '"payee_name": "Shop", "category_name": "Food"}]}}' % (week, amount))
+    return spark.createDataFrame([(payload_id, budget, dt.datetime.fromisoformat(fetched + "T12:00:00+00:00"), body)],
+                                 schema.PAYLOADS)
+
+
+def _streamed(spark, work: str, payload, after_write=None, root: str = "log") -> None:
+    payload.write.mode("append").parquet(f"{work}/landing")
+    run_payload_stream(spark, spark.readStream.schema(schema.PAYLOADS).parquet(f"{work}/landing"), f"{work}/{root}",
+                       f"{work}/checkpoint", after_write=after_write)
+
+
+def test_an_old_payload_changes_nothing_after_compaction(spark, tmp_path):
+    work, empty = str(tmp_path), spark.createDataFrame([], schema.LEDGER)
+    _streamed(spark, work, _payload(spark, 2, "2025-05-10", "2025-05-09", -2000))
+    compact(spark, f"{work}/log", empty, f"{work}/base")
+    base = spark.read.parquet(f"{work}/base")
+    _streamed(spark, work, _payload(spark, 1, "2025-05-08", "2025-05-07", -1000), root="next")
+    assert [r["amount"] for r in current_ledger(spark, f"{work}/next", base).collect()] == [-2000]
+    compact(spark, f"{work}/next", base, f"{work}/base2")
+    _streamed(spark, work, _payload(spark, 3, "2025-05-11", "2025-05-07", -3000), root="last")
+    assert [r["amount"] for r in current_ledger(spark, f"{work}/last", spark.read.parquet(f"{work}/base2")).collect()] == [-3000]
+
+
+def test_a_missing_batch_is_an_error_and_success_marks_are_not_needed(spark, tmp_path):
+    work, empty = str(tmp_path), spark.createDataFrame([], schema.LEDGER)
+    spark.sparkContext._jsc.hadoopConfiguration().set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        _streamed(spark, work, _payload(spark, 1, "2025-05-10", "2025-05-09", -1000))
+    finally:
+        spark.sparkContext._jsc.hadoopConfiguration().unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert current_ledger(spark, f"{work}/log", empty).count() == 1
+    log_finished(spark, f"{work}/log", 2)
+    with pytest.raises(FileNotFoundError, match="micro-batches"):
+        finished_batches(spark, f"{work}/log")
+
+
+def test_weekly_sums_follow_rows_between_weeks_and_budgets(spark, tmp_path):
+    work, rules = str(tmp_path), Rules()
+    row = {f.name: None for f in schema.LEDGER.fields} | {
+        "id": "t1", "budget_id": "b1", "date": dt.date(2025, 5, 1), "amount": -500, "cleared": "cleared",
+        "payee_name": "Shop", "category_name": "Food", "load_timestamp": dt.datetime(2025, 5, 1)}
+    initial = spark.createDataFrame([tuple(row.values())], schema.LEDGER)
+    writer = weekly_report_writer(spark, f"{work}/log", initial, rules, f"{work}/report")
+    steps = [(2, "2025-05-10", "2025-05-09", -1000, "b1"), (3, "2025-05-12", "2025-05-11", -1000, "b2"),
+             (1, "2025-05-09", "2025-05-08", -9000, "b1"), (4, "2025-05-20", "2025-05-19", 0, "b1")]
+    for payload_id, fetched, day, amount, budget in steps:
+        _streamed(spark, work, _payload(spark, payload_id, fetched, day, amount, budget), writer)
+        expected = weekly_report(current_ledger(spark, f"{work}/log", initial), rules).collect()
+        assert latest_report(spark, f"{work}/report").collect() == expected
+        assert len(expected) == 1
