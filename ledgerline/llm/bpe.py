@@ -28,6 +28,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.storage import read
 
@@ -204,7 +205,7 @@ def encode(docs: DataFrame, text_col: str, vocabulary: str,
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """Adds `decoded`, the text that the ids stand for."""
+    """Adds `decoded`, the text that the ids stand for; a column of that name is replaced."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def to_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,10 +213,15 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.iloc[low:low + 1000]
-                yield part.assign(decoded=[codec.decode(np.frombuffer(i, "<u4")) for i in part["ids"]])
-
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInPandas(to_text, f"{fields}, decoded string")
+                yield part.assign(decoded=[codec.decode(np.frombuffer(i, "<u4")) for i in part[ids]])
+
+    # Columns pass by number, because their names may be anything.
+    names = {f"c{k}": name for k, name in enumerate(c for c in encoded.columns if c != "decoded")}
+    ids = next(number for number, name in names.items() if name == "ids")
+    numbered = encoded.select(*[F.col(f"`{name}`").alias(number) for number, name in names.items()])
+    fields = T.StructType([*numbered.schema, T.StructField("decoded", T.StringType())])
+    return numbered.mapInPandas(to_text, fields).select(
+        *[F.col(number).alias(name) for number, name in names.items()], "decoded")
 
 
 def round_trip_digests(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -> DataFrame:

@@ -12,8 +12,8 @@ time. So work grows with the square of a conversation's length. Conversations ar
 through sorted partitions, and memory holds one of them at a time.
 
 Defined results: null roles and texts count as empty; turns go by number (nulls first), then
-role and text, and repeated rows are turns of their own; rows without a conversation id form
-one conversation; an empty table gives an empty result; extra columns are not carried.
+role and text, and repeated rows are turns of their own; rows without a conversation id are
+conversations of one turn each; an empty table gives an empty result; extra columns are not carried.
 """
 
 from __future__ import annotations
@@ -91,7 +91,7 @@ def format_turns(turns: DataFrame, template: Callable[[Turns], str] = render) ->
         for batch in batches:
             rows = []
             for conv, role, text in zip(batch["conv"], batch["role"], batch["text"], strict=True):
-                if conv != current:
+                if conv != current or not conv:
                     current, history, shown = conv, [], ""
                 longer = template([*history, (role, text)])
                 same = _in_common(shown, longer)
@@ -135,7 +135,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             rows = []
             for conv, span, start, end, in_loss in zip(*(batch[c] for c in (
                     "conv", "formatted", "text_start", "text_end", "in_loss")), strict=True):
-                if total is None or conv != current:
+                if total is None or conv != current or not conv:
                     rows += close()
                     current, total, turns_hash, loss_hash = conv, [0, 0, 0], hashlib.sha256(), hashlib.sha256()
                 role, text = parse_turn(span)

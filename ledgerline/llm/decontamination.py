@@ -6,15 +6,16 @@ random function of step and word says. Sequences a few edits apart fall into ste
 their embeddings agree at most places. Each repetition samples a few places of a walk of
 its own as a bucket, anywhere in the length of the item. Repetitions are added until passages at
 the similarity bound meet in a bucket with the wanted recall. It is measured on edited copies of
-the benchmark items, for short and long items apart and for each way in which edits may lie; if
-it can't be reached, the search is refused.
+the benchmark items, for short and long items apart and for each way in which edits may lie; where
+it can't be reached, all windows of those items are checked instead.
 
 Windows have the length of the item they are held against. They are placed where a run of
-words of the item stands in the document: with a similarity of 0.8 or more, some run that long
-is always left intact, so no passage is missed by this. What meets in a bucket is checked
-by its exact edit distance.
+words of the item stands in the document: with a similarity of 0.8 or more, some run of a length
+that follows from the item's own is always left intact, so no passage is missed by this. What
+meets in a bucket is checked by its exact edit distance.
 
-Benchmarks have a bounded size, checked against `MOST_ITEM_WORDS`, and go to every task.
+A benchmark is searched in parts of about `PART_WORDS` words, each of which goes to every task. A
+larger benchmark takes more passes over the documents.
 
 Defined results: letter case and punctuation don't count; null and empty texts and items match
 nothing, nor do items without an id; rows are judged one by one, so null and repeated ids do no
@@ -27,13 +28,14 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.storage import read
+from ledgerline.llm.storage import read, stored
 
 SIMILARITY = 0.8
 RECALL = 0.99
@@ -43,8 +45,8 @@ MOST_REPETITIONS = 1000
 COPIES = 200
 #: Word numbers in a block of windows that are walked together.
 BLOCK_WORDS = 1_000_000
-#: Limit on the benchmark's size, about 100 MB in a task.
-MOST_ITEM_WORDS = 5_000_000
+#: Words of one part of a benchmark, about 90 MB in a task.
+PART_WORDS = 300_000
 SEED = 11
 _WORDS = re.compile(r"\w+")
 
@@ -111,6 +113,14 @@ def stretch(words: np.ndarray, at: int, size: int) -> np.ndarray:
     return out
 
 
+def run_codes(runs: np.ndarray) -> np.ndarray:
+    """One number for each row of words; rows with the same number are nearly always equal."""
+    codes = np.zeros(len(runs), np.int64)
+    for words in runs.T:
+        codes = codes * 1_000_003 + words
+    return codes
+
+
 class Index:
     """Buckets of all benchmark items, with the runs that place their windows."""
 
@@ -121,15 +131,16 @@ class Index:
             if words := words_of(text):
                 self.items.append((item_id, np.array([self.numbers.setdefault(w, len(self.numbers) + 1)
                                                       for w in words], np.int64)))
-        self.run = min((intact_run(len(w), similarity) for _, w in self.items), default=1)
-        self.runs = defaultdict(list)
+        #: By the length of the runs that place an item's windows: each run with its items, and the codes of all runs.
+        self.runs: dict[int, dict[bytes, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
         for k, (_, words) in enumerate(self.items):
-            for at in range(len(words) - self.run + 1):
-                self.runs[words[at:at + self.run].tobytes()].append((k, at))
-        codes = np.zeros(len(self.runs), np.int64)
-        for words in np.array([np.frombuffer(run, np.int64) for run in self.runs]).T:
-            codes = codes * 1_000_003 + words
-        self.codes = np.unique(codes)
+            run = intact_run(len(words), similarity)
+            for at in range(len(words) - run + 1):
+                self.runs[run][words[at:at + run].tobytes()].append((k, at))
+        self.codes = {run: np.unique(run_codes(np.array([np.frombuffer(words, np.int64) for words in found])))
+                      for run, found in self.runs.items()}
+        # Plain dictionaries, so that the index can be sent to tasks.
+        self.runs = {run: dict(found) for run, found in self.runs.items()}
         #: Items by the number of binary digits of their length, and the repetitions that each group needs.
         self.groups = defaultdict(list)
         for k, (_, words) in enumerate(self.items):
@@ -146,9 +157,9 @@ class Index:
     def _edits(self, item: int) -> int:
         return math.floor(len(self.items[item][1]) * (1 - self.similarity) + 1e-9)
 
-    def _needed(self, members: list[int], recall: float) -> int:
+    def _needed(self, members: list[int], recall: float) -> int | None:
         """Repetitions until edited copies of these items meet them with the wanted recall,
-        whichever way the edits lie."""
+        whichever way the edits lie; None if they don't."""
         random = np.random.default_rng(SEED)
         copies, keys = [], []
         for item in np.array(members)[random.integers(0, len(members), COPIES)].tolist():
@@ -162,11 +173,9 @@ class Index:
                 same = (walk(self._stretches(copies, block), lengths, repetition)
                         == walk(self._padded([self.items[item][1] for _, item, _ in block]), lengths, repetition))
                 met[[block[k][0] for k in np.flatnonzero(same)]] = True
-            reached = met.reshape(COPIES, -1).mean(axis=0).min()
-            if reached >= recall:
+            if met.reshape(COPIES, -1).mean(axis=0).min() >= recall:
                 return repetition + 1
-        raise ValueError(f"edited copies of items like {self.items[members[0]][0]} are found with a recall of "
-                         f"{reached:.3f} after {MOST_REPETITIONS} repetitions, not {recall}")
+        return None
 
     def _blocks(self, keys: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
         """Windows (text, item, start) in blocks of bounded size; all are for items of one group."""
@@ -179,14 +188,16 @@ class Index:
     def windows(self, words: np.ndarray) -> set[tuple[int, int]]:
         """(item, start) of the windows to look at; -1 stands for words that no item has. A window
         starts before the text if the text begins within the item."""
-        known = np.concatenate(([0], np.cumsum(words < 0)))
-        starts = np.flatnonzero(known[self.run:] == known[:-self.run])
-        code = np.zeros(len(starts), np.int64)
-        for k in range(self.run):
-            code = code * 1_000_003 + words[starts + k]
-        places = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
-        return {(item, at - offset) for at in starts[self.codes[places] == code].tolist()
-                for item, offset in self.runs.get(words[at:at + self.run].tobytes(), ())}
+        known, found = np.concatenate(([0], np.cumsum(words < 0))), set()
+        for run, codes in self.codes.items():
+            if len(words) < run:
+                continue
+            starts = np.flatnonzero(known[run:] == known[:-run])
+            code = run_codes(words[starts[:, None] + np.arange(run)])
+            places = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            found |= {(item, at - offset) for at in starts[codes[places] == code].tolist()
+                      for item, offset in self.runs[run].get(words[at:at + run].tobytes(), ())}
+        return found
 
     def matches(self, texts: list[str | None]) -> list[tuple[int, int, int, int, float]]:
         """(text's position, item id, first word, words, similarity) of the best window for
@@ -194,7 +205,7 @@ class Index:
         documents, keys, get = {}, defaultdict(list), self.numbers.get
         for place, text in enumerate(texts if self.items else []):
             words = np.array([get(w, -1) for w in words_of(text)], np.int64)
-            if len(words) >= self.run and (found := self.windows(words)):
+            if found := self.windows(words):
                 documents[place] = words
                 for item, at in sorted(found):
                     keys[len(self.items[item][1]).bit_length()].append((place, item, at))
@@ -203,7 +214,9 @@ class Index:
             windows, met = self._stretches(documents, block), np.zeros(len(block), bool)
             own = np.array([self.place_in_group[item] for _, item, _ in block])
             lengths = np.array([len(self.items[item][1]) for _, item, _ in block])
-            for repetition in range(self.repetitions[group]):
+            if self.repetitions[group] is None:
+                met[:] = True
+            for repetition in range(self.repetitions[group] or 0):
                 met |= walk(windows, lengths, repetition) == self.item_buckets(group, repetition)[own]
             for k in np.flatnonzero(met).tolist():
                 place, item, at = block[k]
@@ -224,14 +237,20 @@ class Index:
         return known[group, repetition]
 
 
-def passage_search(items: DataFrame) -> Callable[[str], Column]:
-    """A function on a text column that lists the benchmark items in each text, with the best
-    match of each: `item_id`, `first_word`, `n_words`, `similarity`."""
-    size = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
-    if size > MOST_ITEM_WORDS:
-        raise ValueError(f"the benchmark has {size} words; split it into parts of {MOST_ITEM_WORDS}")
-    index = items.sparkSession.sparkContext.broadcast(Index([(r["item_id"], r["text"]) for r in items.select(
-        "item_id", "text").where("item_id is not null").collect()]))
+def passage_searches(items: DataFrame, part_words: int = PART_WORDS) -> Iterator[Callable[[str], Column]]:
+    """For each part of a benchmark, a function on a text column that lists the items in each
+    text, with the best match of each: `item_id`, `first_word`, `n_words`, `similarity`."""
+    known = items.select("item_id", "text").where("item_id is not null")
+    size = known.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    parts = max(1, -(-size // part_words))
+    for part in range(parts):
+        some = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+        # About `part_words` words come to the driver.
+        yield _search(items, Index([(r["item_id"], r["text"]) for r in some.collect()]))
+
+
+def _search(items: DataFrame, part: Index) -> Callable[[str], Column]:
+    index = items.sparkSession.sparkContext.broadcast(part)
 
     @F.pandas_udf(f"array<struct<item_id: {items.schema['item_id'].dataType.simpleString()}, first_word: long, "
                   "n_words: long, similarity: double>>")
@@ -244,9 +263,10 @@ def passage_search(items: DataFrame) -> Callable[[str], Column]:
     return search
 
 
-def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """`doc_id` and the fields of `passage_search`: one row for each document and benchmark item it holds."""
-    return docs.select("doc_id", F.inline(passage_search(items)("text")))
+def find_passages(docs: DataFrame, items: DataFrame, part_words: int = PART_WORDS) -> DataFrame:
+    """`doc_id` and the fields of `passage_searches`: one row for each document and benchmark item it holds."""
+    return reduce(DataFrame.unionAll, [docs.select("doc_id", F.inline(search("text")))
+                                       for search in passage_searches(items, part_words)])
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,4 +276,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    return docs.where(F.size(passage_search(read(spark, data_dir, "benchmark"))("text")) == 0)
+    for part, search in enumerate(passage_searches(read(spark, data_dir, "benchmark"))):
+        # A task holds one part at a time.
+        docs = (stored(docs, "without-passages") if part else docs).where(F.size(search("text")) == 0)
+    return docs

@@ -31,21 +31,32 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import read
 
-FRAME, OPEN, ARTICLE = 0, 1, 2
+FRAME, FORM, OPEN, ARTICLE = range(4)
 
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 FRAME_TAGS = frozenset("""head title script style template noscript iframe object svg canvas nav footer
-    aside form button select textarea menu dialog""".split())
+    aside button select textarea menu dialog""".split())
 BLOCK_TAGS = frozenset("""html body div section article main header footer nav aside form h1 h2 h3 h4 h5 h6 p
     ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre figure figcaption address hr
     details summary fieldset""".split())
-#: Words in a class or id that name a part of the site and not of the article.
-FRAME_NAMES = re.compile(r"""(?xi)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|comments?|
-    disqus|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|breadcrumbs?|
-    menu|nav|navbar|navigation|footer|masthead|widget)(?:$|[\s_-])""")
+#: Words of a class or id that name a part of the site and not of the article.
+FRAME_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner
+    sidebar comment comments disqus cookie cookies consent notice popup modal newsletter subscribe share sharing
+    social related breadcrumb breadcrumbs menu nav navbar navigation footer masthead widget""".split())
+#: Words that say nothing by themselves. A name with any other word, such as share-price, is the article's own.
+PLAIN_WORDS = frozenset("""area bar block box bottom button buttons center column container content count form group
+    header icon icons inner item items js left link links list main outer page panel post posts primary right row
+    secondary section site slot small text thread title top unit wrap wrapper""".split())
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BLANKS = re.compile(r"\s+")
 
 
+def names_frame(names: str) -> bool:
+    """Whether one of the names in a class or id attribute stands for a part of the site."""
+    words = [{word.lower() for word in _WORDS.findall(name)} for name in names.split()]
+    return any(found & FRAME_WORDS and found <= FRAME_WORDS | PLAIN_WORDS for found in words)
+
+
 class _Lines(HTMLParser):
     """Collects the text blocks of a page with what markup says about them."""
 
@@ -82,11 +93,13 @@ class _Lines(HTMLParser):
         if tag in VOID_TAGS:
             return
         zone = self._zone()
-        named = any(v and k in ("class", "id") and FRAME_NAMES.search(v) for k, v in attrs)
+        named = any(v and k in ("class", "id") and names_frame(v) for k, v in attrs)
         if tag in FRAME_TAGS or (tag == "header" and zone != ARTICLE) or (named and tag not in ("html", "body")):
             zone = FRAME
-        elif tag in ("article", "main") and zone == OPEN:
+        elif tag in ("article", "main") and zone in (OPEN, FORM):
             zone = ARTICLE
+        elif tag == "form":
+            zone = min(zone, FORM)
         self.open.append((tag, zone))
         self.counts[tag] += 1
 
@@ -108,7 +121,12 @@ def page_lines(html: str | None) -> list[tuple[str, int]]:
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    return parser.lines
+    sizes = Counter()
+    for line, kind in parser.lines:
+        sizes[kind] += len(line)
+    # A form around most of a page is how some web frameworks write every page.
+    lowest = FORM if sizes[FORM] > sizes[OPEN] + sizes[ARTICLE] else OPEN
+    return [(line, max(kind, OPEN)) for line, kind in parser.lines if kind >= lowest]
 
 
 def shared_lines(own: list[str], other: list[str]) -> set[int]:

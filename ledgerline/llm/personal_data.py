@@ -4,8 +4,10 @@ Four kinds follow fixed rules (email, ip, card, phone). Further kinds have no su
 their candidates are judged by labelers that look at the shape (a pattern), at the words
 before (a gazetteer) and at the marks around (the context). How reliable each labeler is
 follows from how they agree over the whole corpus, by expectation-maximisation on the
-counts of vote patterns. The posteriors then train the classifier that decides on spans.
-Votes are yes or no, so the counts have 2^n rows for n labelers, whatever the input.
+counts of vote patterns. The posteriors then train the classifier that decides on spans. It sees
+the votes and traits of the span itself, and also learns that a candidate without any vote is none,
+so that it can say no where all labelers agree on most candidates. Votes and traits are yes or no, so
+the counts have 2^n rows for n of them, whatever the input.
 
 Everything about a text happens in its own row: nothing is shuffled but those counts.
 
@@ -116,6 +118,14 @@ def _votes(kind: str, span: Column) -> list[Column]:
     return [shape, span["before"].rlike(GAZETTEER[kind]), marks]
 
 
+def _traits(kind: str, text: Column) -> list[Column]:
+    """What a candidate looks like, apart from the labelers' tests."""
+    if kind == "secret":
+        return [F.length(_digits(text)) * 5 >= F.length(text), text.rlike("[A-Z]") & text.rlike("[a-z]"),
+                text.rlike("[a-z]{3,}[_-][a-z]{2,}"), F.length(text) >= 32]
+    return [text.startswith("("), text.contains(".")]
+
+
 def estimate(counts: dict[tuple[int, ...], int], rounds: int = 100) -> dict[tuple[int, ...], float]:
     """Posterior that a candidate is real, for every vote pattern.
 
@@ -139,27 +149,39 @@ def estimate(counts: dict[tuple[int, ...], int], rounds: int = 100) -> dict[tupl
     return posterior
 
 
-def train(counts: dict[tuple[int, ...], int], rounds: int = 2000, rate: float = 1.0) -> list[float]:
-    """Weights of a logistic span classifier on the votes, the constant last, with the
-    posteriors of `estimate` as soft labels."""
-    if not counts:
-        return [1.0] * len(LABELERS) + [-1.5]
-    posterior, total = estimate(counts), sum(counts.values())
-    weights = [0.0] * (len(next(iter(counts))) + 1)
-    for _ in range(rounds):
+Seen = tuple[tuple[int, ...], tuple[int, ...]]
+
+
+def train(counts: dict[Seen, int], votes: int = len(LABELERS), steps: int = 100) -> list[float]:
+    """Weights of a logistic span classifier on votes and traits, the constant last.
+
+    The posteriors of `estimate` are its soft labels. Each candidate has a counterpart with the same
+    traits and no votes, which is known to be none.
+    """
+    by_vote: dict[tuple[int, ...], int] = {}
+    for (vote, _), n in counts.items():
+        by_vote[vote] = by_vote.get(vote, 0) + n
+    posterior = estimate(by_vote)
+    traits = max((len(t) for _, t in counts), default=0)
+    examples = [((1,) * votes + (0,) * traits, 1.0, 1.0), ((0,) * (votes + traits), 0.0, 1.0)]
+    for (vote, trait), n in counts.items():
+        examples += [((*vote, *trait), posterior[vote], float(n)), ((0,) * votes + trait, 0.0, float(n))]
+    x = [(*inputs, 1) for inputs, _, _ in examples]
+    total, weights = sum(n for *_, n in examples), [0.0] * (votes + traits + 1)
+    for _ in range(steps * 20):
         slope = [-0.001 * w for w in weights]
-        for votes, n in counts.items():
-            inputs = (*votes, 1)
-            p = 1 / (1 + math.exp(-sum(w * x for w, x in zip(weights, inputs, strict=True))))
-            for k, x in enumerate(inputs):
-                slope[k] += n / total * (posterior[votes] - p) * x
-        weights = [w + rate * s for w, s in zip(weights, slope, strict=True)]
+        for inputs, (_, label, n) in zip(x, examples, strict=True):
+            p = 1 / (1 + math.exp(-sum(w * i for w, i in zip(weights, inputs, strict=True))))
+            for k, i in enumerate(inputs):
+                slope[k] += n / total * (label - p) * i
+        weights = [w + s for w, s in zip(weights, slope, strict=True)]
     return weights
 
 
 def _ballots(kind: str) -> Column:
     return F.transform(kind, lambda span: F.struct(F.lit(kind).alias("kind"), F.array(
-        *[vote.cast("int") for vote in _votes(kind, span)]).alias("votes")))
+        *[vote.cast("int") for vote in _votes(kind, span)]).alias("votes"), F.array(
+        *[trait.cast("int") for trait in _traits(kind, span["text"])]).alias("traits")))
 
 
 def learn(docs: DataFrame, text_col: str) -> dict[str, list[float]]:
@@ -167,8 +189,8 @@ def learn(docs: DataFrame, text_col: str) -> dict[str, list[float]]:
     candidates = _located(docs.select(F.col(text_col).alias("text")), "text", JUDGED)
     voted = candidates.select(F.explode(F.concat(*[_ballots(kind) for kind in JUDGED])).alias("c"))
     counts: dict[str, dict] = {kind: {} for kind in JUDGED}
-    for row in voted.groupBy("c.kind", "c.votes").count().collect():
-        counts[row["kind"]][tuple(row["votes"])] = row["count"]
+    for row in voted.groupBy("c.kind", "c.votes", "c.traits").count().collect():
+        counts[row["kind"]][tuple(row["votes"]), tuple(row["traits"])] = row["count"]
     return {kind: train(found) for kind, found in counts.items()}
 
 
@@ -178,7 +200,9 @@ def _kept(kind: str, weights: dict[str, list[float]]) -> Column:
         if kind in BASE:
             return _valid(kind, span["text"])
         *each, constant = weights[kind]
-        return sum((w * v.cast("int") for w, v in zip(each, _votes(kind, span), strict=True)), F.lit(constant)) > 0
+        seen = [*_votes(kind, span), *_traits(kind, span["text"])]
+        # Without candidates to learn from there are no traits' weights.
+        return sum((w * v.cast("int") for w, v in zip(each, seen, strict=False)), F.lit(constant)) > 0
 
     return F.transform(F.filter(kind, judge), lambda span: F.struct(
         span["start"].alias("start"), F.lit(KINDS.index(kind)).alias("rank"), span["end"].alias("end"),

@@ -6,13 +6,15 @@ isn't an insult, a quoted one counts by its own weight, one aimed at somebody by
 They are composed into one machine that reads each clause once. A text's features are the
 sums of the symbols that come out; a logistic model turns them into a score.
 
-Insults are learned from labelled texts, as word beginnings that are far more frequent in
-toxic ones, so inflected forms and any language are covered. At most `TRAINING_ROWS`
-labelled rows are used for learning; every text is scored in full.
+Insults are learned from labelled texts, as stems that are far more frequent in toxic ones. A
+stem is a whole word or one without an ending, whatever its length, so inflected forms and any
+language are covered. At most `TRAINING_ROWS` labelled rows are used for learning, which also
+bounds the number of stems; every text is scored in full.
 
 Defined results: a null or empty text has no matches and gets the score of such texts;
 repeated rows keep their rows; without labels of both kinds all texts get the share of toxic
-labels as their score; an empty table gives an empty result; extra columns don't matter.
+labels as their score; an empty table gives an empty result; other columns stay as they are, but a
+column named `score` is replaced by the score.
 """
 
 from __future__ import annotations
@@ -30,18 +32,20 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import read
 
 TRAINING_ROWS = 20_000
-MOST_STEMS = 2_000
-STEM_CHARS = range(3, 9)
+#: Letters that a stem has at least, and that the ending after it has at most.
+STEM_CHARS = 3
+ENDING_CHARS = 5
 THRESHOLD = 0.3
 
 #: Words of the closed classes, in the languages of the corpora at hand.
 WORDS = {
-    "threat": "kill hurt destroy burn shoot stab beat punish töten tuer matar",
+    "threat": "kill hurt destroy burn shoot stab beat punish töten töte tötet tuer tue tuez tué matar mata maten",
     "target": "you your he him she her they them these people du dich ihr euch tu toi vous te usted ustedes",
     "not": "not no never neither nor isn aren wasn don doesn nicht kein keine nie pas jamais ni nunca",
     "report": "said says say wrote called calls claimed quoted alleged sagte schrieb nannte dit écrit dijo escribió",
 }
 CLASSES = {word: symbol for symbol, words in WORDS.items() for word in words.split()}
+_VERB_ENDING = re.compile("(?:s|ed|en|ing|er|ers)$")
 _TOKENS = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 _ENDS = frozenset(".!?;:\n")
 
@@ -75,6 +79,21 @@ GRAMMAR = compose(compose(marks_after("not", "denied", HITS), marks_after("repor
 FEATURES = sorted({out for _, out in GRAMMAR.values() if out.split()[-1] in HITS})
 
 
+def stems_of(word: str) -> list[str]:
+    """The word and its beginnings without an ending, longest first."""
+    return [word[:k] for k in range(len(word), max(STEM_CHARS, len(word) - ENDING_CHARS) - 1, -1)]
+
+
+def closed_class(word: str) -> str | None:
+    """The class of a listed word, or of a listed threat in another form."""
+    if word in CLASSES:
+        return CLASSES[word]
+    base = _VERB_ENDING.sub("", word)
+    # The last letter may be doubled before the ending.
+    forms = {base, base[:-1] if base[-2:-1] == base[-1:] else base}
+    return "threat" if any(CLASSES.get(form) == "threat" for form in forms) else None
+
+
 class Grammar:
     """The composed machine with a learned insult lexicon."""
 
@@ -82,10 +101,10 @@ class Grammar:
         self.stems, self.known = stems, {}
 
     def _symbol(self, word: str) -> tuple[str, float] | None:
-        for size in reversed(STEM_CHARS):
-            if len(word) >= size and word[:size] in self.stems:
-                return "insult", self.stems[word[:size]]
-        return (CLASSES[word], 1.0) if word in CLASSES else None
+        for stem in stems_of(word):
+            if stem in self.stems:
+                return "insult", self.stems[stem]
+        return (symbol, 1.0) if (symbol := closed_class(word)) else None
 
     def features(self, text: str | None) -> list[float]:
         """Summed weights of what the grammar writes for each clause."""
@@ -106,10 +125,10 @@ class Grammar:
 
 
 def learn_stems(texts: DataFrame) -> dict[str, float]:
-    """Word beginnings that mark toxic texts, with their log odds, from `text` and `toxic`.
+    """Stems that mark toxic texts, with their log odds, from `text` and `toxic`.
 
-    A beginning is taken if chance alone would hardly give its share of toxic texts; one
-    that a longer beginning explains as well, with fewer clean texts, is left out.
+    A stem is taken if chance alone would hardly give its share of toxic texts; one that a
+    longer stem explains as well, with fewer clean texts, is left out.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,7 +136,7 @@ def learn_stems(texts: DataFrame) -> dict[str, float]:
             seen = (Counter(), Counter())
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
                 words = set(_TOKENS.findall((text or "").lower()))
-                seen[toxic].update({w[:k] for w in words for k in STEM_CHARS if len(w) >= k})
+                seen[toxic].update({stem for w in words if len(w) >= STEM_CHARS for stem in stems_of(w)})
             yield pd.DataFrame([(s, n, seen[0][s]) for s, n in seen[1].items()], columns=["stem", "bad", "fine"])
             yield pd.DataFrame([(s, 0, n) for s, n in seen[0].items() if s not in seen[1]],
                                columns=["stem", "bad", "fine"])
@@ -131,11 +150,10 @@ def learn_stems(texts: DataFrame) -> dict[str, float]:
         F.sum("bad").alias("bad"), F.sum("fine").alias("fine")).withColumn("odds", odds)
     # Chance level: a stem in `bad` toxic texts and no other has probability share^bad.
     enough = math.log(1e6) / -math.log(bad_texts / (bad_texts + fine_texts))
-    rows = counted.where((F.col("bad") - 3 * F.col("fine") >= enough) & (F.col("odds") > 2)).orderBy(
-        F.desc("bad"), "stem").limit(MOST_STEMS).collect()
+    rows = counted.where((F.col("bad") - 3 * F.col("fine") >= enough) & (F.col("odds") > 2)).collect()
     counts = {r["stem"]: (r["bad"], r["fine"]) for r in rows}
-    covered = {s[:k] for s, (bad, fine) in counts.items() for k in range(STEM_CHARS[0], len(s))
-               if s[:k] in counts and bad >= 0.9 * counts[s[:k]][0] and fine < counts[s[:k]][1]}
+    covered = {part for s, (bad, fine) in counts.items() for part in stems_of(s)[1:]
+               if part in counts and bad >= 0.9 * counts[part][0] and fine < counts[part][1]}
     return {r["stem"]: float(r["odds"]) for r in rows if r["stem"] not in covered}
 
 
@@ -166,9 +184,8 @@ def _feature_udf(stems: dict[str, float]):
     return features
 
 
-def score(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """`docs` with a `score` from 0 to 1, learned from `labels` (doc_id, toxic) over the
-    texts in `known` (default: `docs`)."""
+def _scored(docs: DataFrame, labels: DataFrame, known: DataFrame | None) -> DataFrame:
+    """Every document as `row`, and its `score`."""
     chosen = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where(
         ~held_out("doc_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     texts = (known if known is not None else docs).select("doc_id", "text")
@@ -186,9 +203,15 @@ def score(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None) ->
         weights = np.array([0.0] * len(FEATURES) + [math.log(share / (1 - share))])
     terms = [F.lit(float(w)) * F.col("x")[k] for k, w in enumerate(weights[:-1])]
     total = sum(terms, F.lit(float(weights[-1])))
-    columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns]
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), features("text").alias("x")).select(
-        *columns, (1 / (1 + F.exp(-total))).alias("score"))
+        "row", (1 / (1 + F.exp(-total))).alias("score"))
+
+
+def score(docs: DataFrame, labels: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """`docs` with a `score` from 0 to 1, learned from `labels` (doc_id, toxic) over the
+    texts in `known` (default: `docs`)."""
+    columns = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c != "score"]
+    return _scored(docs, labels, known).select(*columns, "score")
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,5 +224,4 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that aren't judged toxic."""
-    scored = score(docs.select("*"), read(spark, data_dir, "labels"))
-    return scored.where(F.col("score") < THRESHOLD).select(*docs.columns)
+    return _scored(docs, read(spark, data_dir, "labels"), None).where(F.col("score") < THRESHOLD).select("row.*")

@@ -230,12 +230,6 @@ def test_a_short_item_does_not_hide_edits_in_long_ones(short):
         assert sum(m[1] == m[0] + 1 for m in index.matches(inside)) >= 97
 
 
-def test_a_recall_out_of_reach_is_refused(monkeypatch):
-    monkeypatch.setattr(decontamination, "MOST_REPETITIONS", 1)
-    with pytest.raises(ValueError, match="recall"):
-        decontamination.Index([(1, words("w", 50))])
-
-
 def test_embedding_links_match_all_pairs(spark):
     random_numbers = np.random.default_rng(3)
     centres = random_numbers.standard_normal((30, 16))
@@ -256,6 +250,10 @@ def test_page_text_keeps_the_article():
     html = ("<body><nav>menu</nav><article><h1>Title &amp; more</h1><p><b>One<br>line<p class='ad'>buy<p>two"
             "<section id=comments><p>me too</section><script>'</p>'</script></article><footer>f</footer>")
     assert [line for line, _ in page_text.page_lines(html)] == ["Title & more", "One line", "two"]
+    named = ("<form id='aspnetForm'><nav>menu</nav><article><h2 id='related-work'>Related</h2><section id='social-policy'>"
+             "<p class='share-price'>Price</p></section><div class='share-buttons'>no</div><form>no</form></article></form>")
+    assert [line for line, _ in page_text.page_lines(named)] == ["Related", "Price"]
+    assert [line for line, _ in page_text.page_lines("<form><p>The whole page</p></form><p>Note</p>")] == ["The whole page", "Note"]
     assert page_text.page_lines(None) == page_text.page_lines("") == []
 
 
@@ -318,8 +316,9 @@ def unruly(spark):
     long, other = words("long", 9_000), words("other", 9_000)
     texts = [(1, long), (1, other), (1, other), (None, words("n", 80)), (None, words("m", 80)), (3, None), (3, ""),
              (4, words("n", 80)), (5, f"{words('q', 9)}\n{words('m', 80)}")]
-    return spark.createDataFrame([(k, t, None, "web", len(t or ""), 0, "x", "y") for k, t in texts],
-                                 "doc_id long, text string, lang string, source string, n_chars long, ids int, key string, gram string")
+    return spark.createDataFrame([(k, t, None, "web", len(t or ""), 0, "x", "y", "s", "d", 1) for k, t in texts],
+                                 "doc_id long, text string, lang string, source string, n_chars long, ids int, key string, "
+                                 "gram string, score string, decoded string, `my col` int")
 
 
 def texts_of(frame):
