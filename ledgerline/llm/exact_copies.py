@@ -1,11 +1,12 @@
 """Exact copies of documents by radix partitioning: texts are split by successive runs of characters.
 
-All documents start in one part. Every pass splits each part by the next digit of its texts, a
-run of characters 16 times as long as the last one, so no text needs many passes. A document that
-is alone in its part is done, and so is a part whose texts have ended: its documents are equal in
-every character. Texts themselves are compared, never digests of them.
+Texts are taken with their length in front. All documents start in one part. Every pass splits each
+part by the next digit of its texts, a run of characters 16 times as long as the last one, so no text
+needs many passes; the first digit is the length and a short head. A document that is alone in its
+part is done, and so is a part whose texts have ended: its documents are equal in every character.
+Texts themselves are compared, never digests of them.
 
-The first pass only sends short heads of the texts through the cluster. Equal digits are counted
+The first pass only sends those heads through the cluster. Equal digits are counted
 within each task before they are shuffled, so a text on a third of all rows costs a row a task. Only
 documents that still share their part are written between passes, to the shared work folder.
 
@@ -44,9 +45,12 @@ def exact_copies(docs: DataFrame, id_col: str, text_col: str, first_digit: int =
     def digit(start: int, width: int) -> Column:
         return folded(F.substring(text, start, width)).alias("digit")
 
-    heads = whole.select("doc", digit(1, first_digit))
+    size = F.coalesce(F.length(text), F.lit(0))
+    heads = whole.select("doc", F.concat(size, F.lit(" "), digit(1, first_digit)).alias("digit"))
+    # Lists of digits grow with the corpus and are never broadcast, whatever their size: texts always
+    # move to the part of their digit, so work and disk grow in proportion.
     shared = stored(heads.groupBy("digit").count().where("count > 1")
-                    .select("digit", F.monotonically_increasing_id().alias("part")), "text-heads")
+                    .select("digit", F.monotonically_increasing_id().alias("part")), "text-heads").hint("merge")
     done = [heads.join(shared, "digit", "left_anti").select(
         "doc", doc_id.alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"))]
     rest = stored(heads.join(shared, "digit").select(
@@ -58,7 +62,7 @@ def exact_copies(docs: DataFrame, id_col: str, text_col: str, first_digit: int =
         parts = stored(cut.groupBy("part", "digit")
                        .agg(F.count(F.lit(1)).alias("group_size"),
                             F.max(F.struct(doc_id.alias("id"), F.col("row").alias("top_row"))).alias("top"))
-                       .withColumn("next", F.monotonically_increasing_id()), "text-parts")
+                       .withColumn("next", F.monotonically_increasing_id()), "text-parts").hint("merge")
         settled = (F.col("group_size") == 1) | (F.length("digit") < width)
         done.append(cut.join(parts.where(settled), ["part", "digit"]).select(
             "doc", F.col("top.id").alias("keep_id"), "group_size", (F.col("row") == F.col("top.top_row")).alias("kept")))
@@ -77,7 +81,8 @@ def distinct_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: the copy that stays, the number of copies, and the digest of its folded text."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    # The digest is taken where a text is read, so that texts without copies stay there.
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "text", F.sha2(folded(F.col("text")).cast("binary"), 256).alias("text_sha256"))
     return exact_copies(docs, "doc_id", "text").select(
-        F.col("doc.doc_id").alias("doc_id"), "keep_id", "group_size", "kept",
-        F.sha2(folded(F.col("doc.text")).cast("binary"), 256).alias("text_sha256"))
+        "doc.doc_id", "keep_id", "group_size", "kept", "doc.text_sha256")
