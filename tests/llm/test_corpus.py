@@ -249,11 +249,11 @@ def test_embedding_links_match_all_pairs(spark):
 def test_page_text_keeps_the_article():
     html = ("<body><nav>menu</nav><article><h1>Title &amp; more</h1><p><b>One<br>line<p class='ad'>buy<p>two"
             "<section id=comments><p>me too</section><script>'</p>'</script></article><footer>f</footer>")
-    assert [line for line, _ in page_text.page_lines(html)] == ["Title & more", "One line", "two"]
+    assert [line for line, *_ in page_text.page_lines(html)] == ["Title & more", "One line", "two"]
     named = ("<form id='aspnetForm'><nav>menu</nav><article><h2 id='related-work'>Related</h2><section id='social-policy'>"
              "<p class='share-price'>Price</p></section><div class='share-buttons'>no</div><form>no</form></article></form>")
-    assert [line for line, _ in page_text.page_lines(named)] == ["Related", "Price"]
-    assert [line for line, _ in page_text.page_lines("<form><p>The whole page</p></form><p>Note</p>")] == ["The whole page", "Note"]
+    assert [line for line, *_ in page_text.page_lines(named)] == ["Related", "Price"]
+    assert [line for line, *_ in page_text.page_lines("<form><p>The whole page</p></form><p>Note</p>")] == ["The whole page", "Note"]
     assert page_text.page_lines(None) == page_text.page_lines("") == []
 
 

@@ -10,7 +10,7 @@ from math import log1p
 import numpy as np
 import pytest
 
-from ledgerline.llm import bpe, decontamination, line_dedup, personal_data, toxicity
+from ledgerline.llm import bpe, decontamination, line_dedup, page_text, personal_data, toxicity
 
 
 def words(stem: str, count: int) -> str:
@@ -161,3 +161,22 @@ def test_decoding_keeps_columns_of_any_name(spark):
     docs = spark.createDataFrame([(1, "Some text", "x", 2)], "id long, text string, decoded string, `my col` int")
     row = bpe.decode(bpe.encode(docs, "text", bpe.default_vocabulary()), bpe.default_vocabulary()).first()
     assert (row["decoded"], row["my col"], row["text"]) == ("Some text", 2, "Some text")
+
+
+def site_pages(article: str, ad: str, nav: str) -> list[tuple]:
+    """Pages of a made-up site: a menu, changing adverts, a marked or plain article that some pages share, an imprint."""
+    rows = []
+    for k in range(60):
+        story = f"<h1>Story {k // 4}</h1><p>{words(f's{k // 4}w', 40)}</p><p>All can read this.</p>"
+        rows.append((k, f"https://site.example/{'ab'[k % 2]}/{k:03}", f"<body><{nav}>Home</{nav}><{nav}>About</{nav}><div {ad}>Buy {k // 8 % 3}</div>"
+                     f"<{article}>{story}</{article}><section>Imprint {k % 2}</section></body>"))
+    return rows
+
+
+def test_neighbours_show_the_frame_without_article_tags_and_classes(spark):
+    expected = {k: f"Story {k // 4}\n\n{words(f's{k // 4}w', 40)}" for k in range(60)}
+    schema = "page_id long, url string, html string"
+    marked = page_text.main_text(spark.createDataFrame(site_pages("article", "class='ad'", "nav"), schema)).collect()
+    assert {r["page_id"]: r["text"] for r in marked} == {k: f"{text}\n\nAll can read this." for k, text in expected.items()}
+    plain = page_text.main_text(spark.createDataFrame(site_pages("div", "", "span"), schema)).collect()
+    assert {r["page_id"]: r["text"] for r in plain} == expected
