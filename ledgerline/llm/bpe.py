@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -177,10 +178,11 @@ def encode(docs: DataFrame, text_col: str, vocabulary: str,
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def to_ids(texts: pd.Series) -> pd.Series:
+    # Texts are read one by one from the Arrow batch, so that a task holds them once.
+    @F.arrow_udf("binary")
+    def to_ids(texts: pa.Array) -> pa.Array:
         codec = Codec(shared.value)
-        return texts.map(lambda t: codec.encode(t or "").astype("<u4").tobytes(), na_action=None)
+        return pa.array((codec.encode(t.as_py() or "").astype("<u4").tobytes() for t in texts), pa.binary())
 
     @F.pandas_udf("array<struct<piece: string, clean: boolean>>")
     def to_pieces(texts: pd.Series) -> pd.Series:
