@@ -264,7 +264,8 @@ def _in_ranges(pages: DataFrame) -> DataFrame:
 def site_frames(pages: DataFrame) -> DataFrame:
     """`host`, and the digests of `frame_lines` and `frame_paths` that its pages share; `pages` have `place` and `html`."""
     digests = F.pandas_udf(line_digests, "struct<lines: array<long>, paths: array<long>, sizes: array<long>>")
-    ordered = _in_ranges(pages.select("place", digests("html").alias("found")))
+    # Finding the ranges reads the rows twice, so pages are parsed before.
+    ordered = _in_ranges(stored(pages.select("place", digests("html").alias("found")), "line-digests"))
     counted = stored(ordered.select("place.host", "place.path", "found.*", "own").mapInPandas(
         _evidence, "host string, what string, digest long, number long, shared long").groupBy("host", "what", "digest").agg(
         F.sum("number").alias("number"), F.sum("shared").alias("shared")), "shared-lines")
