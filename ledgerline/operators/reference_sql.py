@@ -82,6 +82,7 @@ QUERY_SQL = {
     "merchant_recurrence": "regular_payees",
     "suggest_payee_rules": "payee_rule_suggestions",
     "suggest_missing_categories": "category_suggestions",
+    "reconcile_bot_and_reports": "bot_and_report_totals",
     "quality_report": "key_checks",
     "build_ledger_models": "key_checks",
 }

@@ -26,3 +26,6 @@ LOADED_AT = dt.datetime(2025, 7, 1, 2, 0, 0, tzinfo=dt.timezone.utc)
 PAYEE_LIMIT = 200
 RECENT_LIMIT = 20
 HISTORY_MESSAGES = 20
+
+# First of the daily runs that have filled the CSV archive; the last is LOAD_AS_OF.
+ARCHIVE_FIRST_RUN = dt.date(2025, 5, 1)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.rules import Rules
 from ledgerline.operators import (accounts, adhoc, approx, cadence, chat, enrich, history, ingest,
-                                  models, payees, quality, recurrence, reports, splits, staging,
-                                  transfers)
+                                  models, payees, quality, reconcile, recurrence, reports, splits,
+                                  staging, transfers)
 from ledgerline.plans import jobs, monthly_refresh, params
 from ledgerline.plans.ledger_models import checked_models
 from ledgerline.plans.ledger_models import transactions as build_transactions
@@ -408,6 +408,10 @@ def daily_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_export.read_daily_csv(spark, out)
 
 
+def reconcile_bot_and_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reconcile.reconcile_bot_and_reports(_raw(spark, data_dir), _rules(spark, data_dir))
+
+
 def scheduled_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     version = jobs.scheduled_refresh(
         spark, _raw(spark, data_dir), _payloads(spark, data_dir), _rules(spark, data_dir),

@@ -1,99 +1,135 @@
-"""Daily CSV export: one folder per budget and day, ``budget_id=/year=/month=/day=``.
+"""Daily CSV archive: one folder per budget and day, ``budget_id=/year=/month=/day=``.
 
 Each export overwrites the folders of the days in its window with the rows it
 has for them. Dynamic partition overwrite replaces exactly the day folders that
-receive rows; a day of the window that has no rows any more but still holds an
-earlier export is overwritten with an empty result, so its stale rows are gone.
-Days outside the window are never touched. The header is the sorted list of the
-transaction field names; partition values are zero-padded text.
+receive rows; a folder of the window that still holds rows but gets none any more
+is overwritten with a header alone, so its stale rows are gone. Days outside the
+window are never touched. ``repair_archive`` finds the folders that edits older than
+the window have made wrong, and rewrites those. The header is the sorted list of the
+transaction field names; partition values are zero-padded text. Folder lists stay in
+Spark tables: a job's work on the driver doesn't grow with budgets or days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import unquote
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.functions.dates import as_date
+from ledgerline.operators.ingest import json_value
 from ledgerline.schema import TRANSACTION_FIELDS
+from ledgerline.session import run_dir
 
 PARTITIONS = ["budget_id", "year", "month", "day"]
-#: Folder value of rows whose budget is NULL or empty.
-NO_BUDGET = "__HIVE_DEFAULT_PARTITION__"
 HEADER = sorted(TRANSACTION_FIELDS)
 READ_BACK = ["budget_id", "year", "month", "day", "id", "date", "amount", "cleared",
              "deleted", "payee_name", "category_name", "memo"]
 
 
-def window_days(as_of, days_back: int) -> list[dt.date]:
-    end = as_date(as_of)
-    return [end - dt.timedelta(days=n) for n in range(days_back, -1, -1)]
-
-
-def _folder_key(folder: str) -> tuple[str, ...]:
-    """Partition values of a day folder; Spark writes special characters as ``%XX``."""
-    return tuple(unquote(part.split("=", 1)[1]) for part in folder.rsplit("/", 4)[1:])
-
-
-def _existing_day_folders(spark: SparkSession, path: str, days: list[dt.date]) -> set[str]:
-    """Day folders of the window that already exist under ``path`` (any budget)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(hadoop_conf)
-    found: set[str] = set()
-    if not fs.exists(root):
-        return found
-    for day in days:
-        pattern = jvm.org.apache.hadoop.fs.Path(
-            f"{path}/budget_id=*/year={day:%Y}/month={day:%m}/day={day:%d}")
-        statuses = fs.globStatus(pattern) or []
-        for status in statuses:
-            found.add(status.getPath().toUri().getPath())
-    return found
-
-
 def csv_rows(state: DataFrame) -> DataFrame:
     date = F.col("date")
     return state.select(
-        "budget_id",
+        # An empty budget has the same folder as a missing one.
+        F.nullif("budget_id", F.lit("")).alias("budget_id"),
         F.date_format(date, "yyyy").alias("year"),
         F.date_format(date, "MM").alias("month"),
         F.date_format(date, "dd").alias("day"),
         *HEADER)
 
 
+def folder_date() -> Column:
+    return F.make_date(*[F.col(c).cast("int") for c in ("year", "month", "day")])
+
+
+def write_day_folders(rows: DataFrame, path: str) -> None:
+    """Overwrite the day folders that ``rows`` (from ``csv_rows``) fall in, and no others."""
+    # One file per day folder: rows are rebalanced by the partition columns, and
+    # adaptive execution splits a hot budget-day over several tasks.
+    (rows.hint("rebalance", *PARTITIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).partitionBy(*PARTITIONS).csv(path))
+
+
+def empty_day_folders(folders: DataFrame, path: str) -> None:
+    """Overwrite each day folder of a list with the header line alone."""
+    (folders.select(F.lit(",".join(HEADER)).alias("value"), *PARTITIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).text(path))
+
+
+def read_archive(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The archived rows of a range of days, every field as text; only the folders of those days are read."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in HEADER + PARTITIONS])
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
+            .filter(folder_date().between(F.lit(first), F.lit(last))))
+
+
 def export_daily_csv(spark: SparkSession, state: DataFrame, path: str, as_of,
                      days_back: int = 14) -> None:
     """Overwrite the window's day folders under ``path`` with ``state``'s rows.
 
     ``state`` holds one row per transaction with its latest fields and budget.
     """
-    days = window_days(as_of, days_back)
-    in_window = state.filter(F.col("date").between(F.lit(days[0]), F.lit(days[-1])))
-    # One file per day folder: rows are rebalanced by the partition columns, and
-    # adaptive execution splits a hot budget-day over several tasks. The window's
-    # rows feed both the write and the list of written days.
-    rows = (csv_rows(in_window).hint("rebalance", *PARTITIONS)
+    last = as_date(as_of)
+    first = last - dt.timedelta(days=days_back)
+    # The window's rows feed both the write and the search for folders to empty.
+    rows = (csv_rows(state.filter(F.col("date").between(F.lit(first), F.lit(last))))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("header", True).option("ignoreLeadingWhiteSpace", False)
-         .option("ignoreTrailingWhiteSpace", False).partitionBy(*PARTITIONS).csv(path))
-        written = {(r["budget_id"] or NO_BUDGET, r["year"], r["month"], r["day"])
-                   for r in rows.select(*PARTITIONS).distinct().collect()}
+        write_day_folders(rows, path)
+        held = read_archive(spark, path, first, last).select(*PARTITIONS, F.lit(0).alias("fresh"))
+        folders = held.unionByName(rows.select(*PARTITIONS, F.lit(1).alias("fresh"))).groupBy(*PARTITIONS)
+        empty_day_folders(folders.agg(F.max("fresh").alias("fresh")).filter("fresh = 0"), path)
     finally:
         rows.unpersist()
-    stale = [folder for folder in _existing_day_folders(spark, path, days)
-             if _folder_key(folder) not in written]
-    empty_schema = T.StructType([T.StructField(c, T.StringType()) for c in HEADER])
-    for folder in sorted(stale):
-        (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-         .option("header", True).csv(folder))
+
+
+def _comparable(field: str) -> Column:
+    """A field's text as the archive gives it back: missing and empty are one, JSON counts by value."""
+    text = F.coalesce(F.col(field).cast("string"), F.lit(""))
+    return (F.coalesce(json_value(text), text) if field == "subtransactions" else text).alias(field)
+
+
+def stale_folders(archived: DataFrame, current: DataFrame) -> DataFrame:
+    """Day folders whose archived rows differ from the current ones, with the rows before, after and in both.
+
+    Both inputs have the columns of ``csv_rows``. Rows are counted by their whole content, so equal rows
+    meet whatever their order, and a large folder is spread over tasks by its rows.
+    """
+    def counted(rows: DataFrame, before: int) -> DataFrame:
+        return rows.select(*PARTITIONS, *[_comparable(f) for f in HEADER],
+                           F.lit(before).alias("before"), F.lit(1 - before).alias("after"))
+
+    per_row = (counted(archived, 1).unionByName(counted(current, 0)).groupBy(*PARTITIONS, *HEADER)
+               .agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
+    return (per_row.groupBy(*PARTITIONS)
+            .agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"),
+                 F.sum(F.least("before", "after")).alias("n_kept"))
+            .filter("n_kept < n_before OR n_kept < n_after"))
+
+
+def repair_archive(spark: SparkSession, state: DataFrame, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Rewrite the day folders from ``first`` to ``last`` that don't hold the current state, and list them.
+
+    ``state`` is as for the export. A folder that is missing counts as empty; files of folders that
+    were right stay as they are. Returns budget_id, day, n_before, n_after and n_kept per rewritten folder.
+    The list and the new rows are stored before anything is rewritten, and the archive is not read again.
+    """
+    work = run_dir(spark, "archive-repair")
+    current = csv_rows(state.filter(F.col("date").between(F.lit(first), F.lit(last))))
+    current.write.parquet(f"{work}/current")
+    current = spark.read.parquet(f"{work}/current")
+    stale_folders(read_archive(spark, path, first, last), current).write.parquet(f"{work}/stale")
+    stale = spark.read.parquet(f"{work}/stale")
+    wrong = stale.select(*[F.col(c).alias(f"stale_{c}") for c in PARTITIONS])
+    same_folder = [F.col(c).eqNullSafe(F.col(f"stale_{c}")) for c in PARTITIONS]
+    write_day_folders(current.join(wrong, same_folder, "left_semi"), path)
+    empty_day_folders(stale.filter("n_after = 0"), path)
+    return stale.select("budget_id", folder_date().alias("day"), "n_before", "n_after", "n_kept")
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -54,3 +54,34 @@ def test_export_overwrites_window_and_clears_empty_days(spark):
     with open(files[0], encoding="utf-8") as fh:
         header = fh.readline().strip().split(",")
     assert header == sorted(header) and "payee_name" in header
+
+
+# Made-up memos that a careless CSV writer or reader would change.
+MEMOS = ["a\r\nb", "a\nb", "a\rb", "ends in \\", "\\", "\\\"", "say \"hi\"", "\"", "a\\\"b", " # x ", "a,b", "\t", "null", "💳"]
+
+
+def _files(path):
+    return {name: os.stat(name).st_mtime_ns for name in glob.glob(f"{path}/budget_id=*/**/part-*", recursive=True)}
+
+
+def test_repair_rewrites_only_folders_that_differ(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-repair-"), "daily")
+    first, last = dt.date(2025, 6, 1), dt.date(2025, 6, 30)
+    odd = [(f"m{n}", "b1", "2025-06-02", memo) for n, memo in enumerate(MEMOS)]
+    before = odd + [("edited", "b1", "2025-06-03", "old"), ("same", "b1", "2025-06-03", None),
+                    ("moved", "b1", "2025-06-04", "x"), ("older", "b1", "2025-05-30", "x")]
+    after = odd + [("edited", "b1", "2025-06-03", "new"), ("same", "b1", "2025-06-03", ""),
+                   ("moved", "b2", "2025-06-05", "x"), ("older", "b1", "2025-05-30", "changed")]
+    csv_export.export_daily_csv(spark, _state(spark, before), path, "2025-06-30", 60)
+    files = _files(path)
+
+    repaired = csv_export.repair_archive(spark, _state(spark, after), path, first, last)
+    assert sorted(tuple(r) for r in repaired.collect()) == [
+        ("b1", dt.date(2025, 6, 3), 2, 2, 1), ("b1", dt.date(2025, 6, 4), 1, 0, 0), ("b2", dt.date(2025, 6, 5), 0, 1, 0)]
+    untouched = {name for name in files if name.split("/day=")[1][:2] in ("02", "30")}
+    assert len(untouched) == 2 and untouched == {n for n, t in _files(path).items() if files.get(n) == t}
+    rows = _read(spark, path)
+    assert {r: rows[r]["memo"] for r in ("edited", "moved", "older")} == {"edited": "new", "moved": "x", "older": "x"}
+    assert [rows[f"m{n}"]["memo"] for n in range(len(MEMOS))] == MEMOS
+
+    assert csv_export.repair_archive(spark, _state(spark, after), path, first, last).count() == 0
