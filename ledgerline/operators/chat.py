@@ -112,8 +112,7 @@ def latest_as_of(per_day: DataFrame, wanted: DataFrame) -> DataFrame:
     grows with their sum. A payee has one row per calendar day at most.
     """
     key = ["budget_id", "payee_name"]
-    known = per_day.join(wanted.select(*key).distinct(), key, "left_semi").select(
-        *key, F.col("date").alias("asked_on"), F.struct("date", "r.id", "r.amount").alias("row"))
+    known = per_day.select(*key, F.col("date").alias("asked_on"), F.struct("date", "r.id", "r.amount").alias("row"))
     days = known.unionByName(wanted.select(*key, "asked_on"), allowMissingColumns=True)
     # Within a day its row comes before the question.
     so_far = Window.partitionBy(*key).orderBy("asked_on", F.col("row").isNull()) \
@@ -133,25 +132,26 @@ def last_purchase_lookup(raw: DataFrame, questions: DataFrame) -> DataFrame:
     """
     asked = questions.filter(F.col("payee").isNotNull()).select(
         "event_id", "budget_id", "payee", utc_date(F.col("event_time")).alias("asked_on"))
+    patterns = asked.select("budget_id", "payee").distinct()
+    # Ledgers that nobody asks about are left out before anything is grouped.
     live = raw.filter((F.col("deleted").isNull() | ~F.col("deleted"))
                       & F.col("payee_name").isNotNull()
-                      & (F.col("date") >= F.lit(HISTORY_START)))
+                      & (F.col("date") >= F.lit(HISTORY_START))).join(
+        patterns.select("budget_id").distinct(), "budget_id", "left_semi")
     per_day = (live.groupBy("budget_id", "payee_name", "date")
                .agg(F.min_by(F.struct("id", "amount"), F.col("id")).alias("r")))
-    matches = match_payee_names(live.select("budget_id", "payee_name").distinct(),
-                                asked.select("budget_id", "payee").distinct())
-    named = asked.join(matches, ["budget_id", "payee"])
+    matches = match_payee_names(live.select("budget_id", "payee_name").distinct(), patterns)
+    named = asked.join(matches, ["budget_id", "payee"], "left")
     day = ["budget_id", "payee_name", "asked_on"]
-    candidates = named.join(latest_as_of(per_day, named.select(*day).distinct()), day)
-    best = top_per_group(candidates, ["event_id"],
-                         [F.col("latest.date").desc(), F.col("latest.id").asc()])
-    found = best.select("event_id", F.col("latest.id").alias("match_id"),
-                        F.col("latest.date").alias("match_date"),
-                        F.col("payee_name").alias("match_payee_name"),
-                        money.outflow_dollars(F.col("latest.amount")).alias("amount_dollars"))
-    return (asked.join(found, "event_id", "left")
-            .select("event_id", "budget_id", "payee", "match_id", "match_date",
-                    "match_payee_name", "amount_dollars"))
+    latest = latest_as_of(per_day, named.filter(F.col("payee_name").isNotNull()).select(*day).distinct())
+    # A question without a match keeps its row, with nothing found.
+    best = top_per_group(named.join(latest, day, "left"), ["event_id"],
+                         [F.col("latest.date").desc_nulls_last(), F.col("latest.id").asc()])
+    return best.select(
+        "event_id", "budget_id", "payee", F.col("latest.id").alias("match_id"),
+        F.col("latest.date").alias("match_date"),
+        F.when(F.col("latest").isNotNull(), F.col("payee_name")).alias("match_payee_name"),
+        money.outflow_dollars(F.col("latest.amount")).alias("amount_dollars"))
 
 
 def answer_text(lookup: DataFrame) -> DataFrame:

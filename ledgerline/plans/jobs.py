@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.rules import Rules
 from ledgerline.operators import adhoc, chat, enrich, ingest, quality, staging
-from ledgerline.plans.ledger_models import MODEL_NAMES, downstream_models
+from ledgerline.plans.ledger_models import MODEL_NAMES, models_of_reports, models_of_transactions
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.session import run_dir
 from ledgerline.sources import csv_export, envelopes, versions
@@ -40,20 +40,25 @@ def build_ledger_models(spark: SparkSession, raw: DataFrame, rules: Rules, as_of
 
     The staged and enriched tables are written first and read back, so every
     downstream model scans stored Parquet (pruned to its columns) instead of
-    recomputing the cleaning steps. The other ten models depend only on those
-    two and are written by concurrent jobs. A failing check raises ``CheckFailed``.
+    recomputing the cleaning steps. Models made from others read those once they are
+    stored. Independent models are written by concurrent jobs. A failing check raises
+    ``CheckFailed``.
     """
     paths = {name: f"{out_dir}/{name}" for name in MODEL_NAMES}
     write_table(staging.stage(raw, rules), paths["stage_transactions"])
     staged = spark.read.parquet(paths["stage_transactions"])
     write_table(enrich.enrich(staged, rules), paths["transactions"])
     tx = spark.read.parquet(paths["transactions"])
-    models = downstream_models(staged, tx, rules, as_of)
-    rest = [n for n in MODEL_NAMES if n not in ("stage_transactions", "transactions")]
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for done in [pool.submit(write_table, models[n], paths[n]) for n in rest]:
-            done.result()
-    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    stored: dict[str, DataFrame] = {"stage_transactions": staged, "transactions": tx}
+
+    def store(models: dict[str, DataFrame]) -> None:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for done in [pool.submit(write_table, model, paths[n]) for n, model in models.items()]:
+                done.result()
+        stored.update({name: spark.read.parquet(paths[name]) for name in models})
+
+    store(models_of_transactions(tx, rules, as_of))
+    store(models_of_reports(stored, as_of))
     report = quality.quality_report(stored)
     failed = report.filter(F.col("failures") > 0).collect()
     if failed:

@@ -28,30 +28,30 @@ def frequency(tx: DataFrame, rules: Rules) -> DataFrame:
     return cadence.transaction_frequency(tracked)
 
 
-def downstream_models(staged: DataFrame, tx: DataFrame, rules: Rules,
-                      as_of) -> dict[str, DataFrame]:
-    """All twelve models given the staged and enriched tables (stored or lazy)."""
+def models_of_transactions(tx: DataFrame, rules: Rules, as_of) -> dict[str, DataFrame]:
+    """The models made from the stored transactions model."""
     spend = models.spend(tx)
     income = models.income(tx)
-    monthly_spend = reports.rpt_spend(spend)
-    monthly_income = reports.rpt_income(income)
-    freq = frequency(tx, rules)
     return {
-        "stage_transactions": staged,
-        "transactions": tx,
         "spend": spend,
         "income": income,
         "card_usage": accounts.card_usage(tx, as_of),
         "utilities": cadence.utilities_changes(tx, rules),
-        "transaction_frequency": freq,
-        "next_projected_date": cadence.next_projected_date(freq, as_of),
-        "rpt_spend": monthly_spend,
-        "rpt_income": monthly_income,
-        "rpt_savings": reports.rpt_savings(monthly_income, monthly_spend),
+        "transaction_frequency": frequency(tx, rules),
+        "rpt_spend": reports.rpt_spend(spend),
+        "rpt_income": reports.rpt_income(income),
         "rpt_weekly_spend": reports.rpt_weekly_spend(spend),
     }
 
 
+def models_of_reports(stored: dict[str, DataFrame], as_of) -> dict[str, DataFrame]:
+    """The models made from other stored models: savings from both monthly reports, the forecast from the gaps."""
+    return {
+        "next_projected_date": cadence.next_projected_date(stored["transaction_frequency"], as_of),
+        "rpt_savings": reports.rpt_savings(stored["rpt_income"], stored["rpt_spend"]),
+    }
+
+
 def checked_models(tx: DataFrame) -> dict[str, DataFrame]:
     """The six models that carry declared key checks, from the transactions model."""
     spend = models.spend(tx)

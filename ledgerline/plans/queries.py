@@ -459,8 +459,10 @@ def extract_payee_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def last_purchase_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    asked = chat.extract_payee_questions(_questions(spark, data_dir))
-    return chat.last_purchase_lookup(_raw(spark, data_dir), asked)
+    """The few questions are stored first: the lookup needs them several times."""
+    asked = f"{run_dir(spark, 'last-purchase')}/questions"
+    jobs.write_table(chat.extract_payee_questions(_questions(spark, data_dir)), asked)
+    return chat.last_purchase_lookup(_raw(spark, data_dir), spark.read.parquet(asked))
 
 
 def last_purchase_answers(spark: SparkSession, data_dir: str) -> DataFrame:
