@@ -115,7 +115,7 @@ def stale_folders(archived: DataFrame, current: DataFrame) -> DataFrame:
 def repair_archive(spark: SparkSession, state: DataFrame, path: str, first: dt.date, last: dt.date) -> DataFrame:
     """Rewrite the day folders from ``first`` to ``last`` that don't hold the current state, and list them.
 
-    ``state`` is as for the export. A folder that is missing counts as empty; files of folders that
+    ``state`` is as for the export. A folder or archive that is missing counts as empty; files of folders that
     were right stay as they are. Returns budget_id, day, n_before, n_after and n_kept per rewritten folder.
     The list and the new rows are stored before anything is rewritten, and the archive is not read again.
     """
@@ -123,6 +123,8 @@ def repair_archive(spark: SparkSession, state: DataFrame, path: str, first: dt.d
     current = csv_rows(state.filter(F.col("date").between(F.lit(first), F.lit(last))))
     current.write.parquet(f"{work}/current")
     current = spark.read.parquet(f"{work}/current")
+    # Writing no rows changes nothing, but makes the archive's root where there is none yet.
+    write_day_folders(current.limit(0), path)
     stale_folders(read_archive(spark, path, first, last), current).write.parquet(f"{work}/stale")
     stale = spark.read.parquet(f"{work}/stale")
     wrong = stale.select(*[F.col(c).alias(f"stale_{c}") for c in PARTITIONS])

@@ -85,3 +85,11 @@ def test_repair_rewrites_only_folders_that_differ(spark):
     assert [rows[f"m{n}"]["memo"] for n in range(len(MEMOS))] == MEMOS
 
     assert csv_export.repair_archive(spark, _state(spark, after), path, first, last).count() == 0
+
+
+def test_repair_fills_an_archive_that_is_missing(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-repair-"), "daily")
+    state = _state(spark, [("r1", "b1", "2025-06-02", "x"), ("r2", "b1", "2025-06-02", "y"), ("out", "b1", "2025-07-02", "z")])
+    repaired = csv_export.repair_archive(spark, state, path, dt.date(2025, 6, 1), dt.date(2025, 6, 30)).collect()
+    assert [tuple(r) for r in repaired] == [("b1", dt.date(2025, 6, 2), 0, 2, 0)]
+    assert set(_read(spark, path)) == {"r1", "r2"}
