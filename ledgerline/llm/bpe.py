@@ -170,19 +170,31 @@ def load_vocabulary(path: str) -> str:
 
 
 def encode(docs: DataFrame, text_col: str, vocabulary: str,
-           piece_chars: int = PIECE_CHARS) -> DataFrame:
+           piece_chars: int = PIECE_CHARS, decoded: bool = False) -> DataFrame:
     """`docs` with `ids`: every text encoded in full (an earlier `ids` column is replaced).
 
     Long texts are cut into pieces, which are encoded by themselves and joined by text, so
-    copies are encoded once and rows need no unique id.
+    copies are encoded once and rows need no unique id. With `decoded`, a column of that name
+    holds what `decode` makes of the ids. The same Python worker then does both; `decode`
+    after this needs a second one for each task, with a vocabulary of its own.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    made = ["ids", "decoded"] if decoded else ["ids"]
 
     # Texts are read one by one from the Arrow batch, so that a task holds them once.
+    def ids_of(codec: Codec, texts: pa.Array) -> pa.Array:
+        return pa.array((codec.encode(t.as_py() or "").astype("<u4").tobytes() for t in texts), pa.binary())
+
     @F.arrow_udf("binary")
     def to_ids(texts: pa.Array) -> pa.Array:
+        return ids_of(Codec(shared.value), texts)
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def to_ids_and_back(texts: pa.Array) -> pa.Array:
         codec = Codec(shared.value)
-        return pa.array((codec.encode(t.as_py() or "").astype("<u4").tobytes() for t in texts), pa.binary())
+        ids = ids_of(codec, texts)
+        back = pa.array((codec.decode(np.frombuffer(i.as_py(), "<u4")) for i in ids), pa.string())
+        return pa.StructArray.from_arrays([ids, back], made)
 
     @F.pandas_udf("array<struct<piece: string, clean: boolean>>")
     def to_pieces(texts: pd.Series) -> pd.Series:
@@ -191,19 +203,25 @@ def encode(docs: DataFrame, text_col: str, vocabulary: str,
     def join_pieces(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("pos")
         parts = [(np.frombuffer(i, "<u4"), c) for i, c in zip(rows["ids"], rows["clean"], strict=True)]
-        ids = assemble(Codec(shared.value), parts).astype("<u4").tobytes()
-        return pd.DataFrame({"digest": rows["digest"].iloc[:1], "joined": [ids]})
+        codec = Codec(shared.value)
+        ids = assemble(codec, parts)
+        return pd.DataFrame({"digest": rows["digest"].iloc[:1], "joined": [ids.astype("<u4").tobytes()],
+                             "back": [codec.decode(ids) if decoded else None]})
 
     long = F.coalesce(F.length(text_col), F.lit(0)) > piece_chars
     digest = F.sha2(text_col, 256)
     pieces = docs.where(long).select(digest.alias("digest"), F.posexplode(to_pieces(text_col)).alias("pos", "cut")).select(
         "digest", "pos", "cut.piece", "cut.clean").dropDuplicates(["digest", "pos"])
     joined = pieces.select("digest", "pos", "clean", to_ids("piece").alias("ids")).groupBy("digest").applyInPandas(
-        join_pieces, "digest string, joined binary")
+        join_pieces, "digest string, joined binary, back string")
     cut_up = docs.where(long).withColumn("ids", digest)
-    columns = [cut_up[f"`{c}`"] for c in cut_up.columns if c != "ids"]
-    whole = cut_up.join(joined, cut_up["ids"] == joined["digest"]).select(*columns, joined["joined"].alias("ids"))
-    return docs.where(~long).withColumn("ids", to_ids(text_col)).unionByName(whole)
+    columns = [cut_up[f"`{c}`"] for c in cut_up.columns if c not in made]
+    results = [joined[c].alias(name) for c, name in zip(("joined", "back"), made, strict=False)]
+    whole = cut_up.join(joined, cut_up["ids"] == joined["digest"]).select(*columns, *results)
+    short = docs.where(~long).withColumn("ids", to_ids_and_back(text_col) if decoded else to_ids(text_col))
+    if decoded:
+        short = short.withColumns({name: F.col("ids").getField(name) for name in made})
+    return short.unionByName(whole)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -228,8 +246,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 def round_trip_digests(docs: DataFrame, id_col: str, text_col: str, vocabulary: str) -> DataFrame:
     """Per text: its number of tokens, and digests of its ids and of the decoded text."""
-    encoded = encode(docs.select(id_col, text_col), text_col, vocabulary).select(id_col, "ids")
-    return decode(encoded, vocabulary).select(
+    return encode(docs.select(id_col, text_col), text_col, vocabulary, decoded=True).select(
         id_col, (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

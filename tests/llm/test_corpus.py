@@ -92,6 +92,18 @@ def test_encoding_equals_the_tokenizers_library(docs):
         assert rows[k]["decoded"] == (text or "")
 
 
+def test_one_worker_encodes_and_decodes(docs):
+    vocabulary = bpe.default_vocabulary()
+    apart = bpe.decode(bpe.encode(docs, "text", vocabulary, piece_chars=1000), vocabulary)
+    at_once = bpe.encode(docs, "text", vocabulary, piece_chars=1000, decoded=True).select(*apart.columns)
+    assert sorted(map(repr, at_once.collect())) == sorted(map(repr, apart.collect()))
+    digests = bpe.round_trip_digests(docs, "doc_id", "text", vocabulary)
+    # Long texts take more steps; those that are encoded where they lie pass through Python once.
+    plan = digests._jdf.queryExecution().optimizedPlan().toString()
+    short = plan.split("Join")[0]
+    assert "MapInPandas" not in plan and short.count("ArrowEvalPython") == 1
+
+
 def test_pieces_of_a_cut_text_join_exactly():
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     codec = bpe.Codec(bpe.default_vocabulary())
