@@ -12,12 +12,13 @@ from pyspark.sql import types as T
 from ledgerline.functions import money
 from ledgerline.functions.rules import Rules
 from ledgerline.operators import ingest, models
-from ledgerline.plans.jobs import load_records, write_table
+from ledgerline.plans.jobs import write_table
 from ledgerline.plans.ledger_models import transactions
 from ledgerline.session import run_dir
 from ledgerline.schema import LEDGER_COLUMNS
 from ledgerline.sources import envelopes
-from ledgerline.sources.month_table import MONTH, in_months, read_months, replace_rows, store_by_month
+from ledgerline.sources.month_table import (MONTH, in_months, read_months, replace_rows, rewrite_months,
+                                            store_by_month)
 
 PLACE = ["budget_id", MONTH]
 
@@ -38,10 +39,11 @@ class MonthlyLedger(NamedTuple):
 
 
 def store_monthly(raw: DataFrame, rules: Rules, root: str) -> MonthlyLedger:
-    """Store a ledger and its transactions model by month under ``root``."""
+    """Store a ledger by month under ``root``, and the transactions model of the stored ledger."""
     ledger, model = f"{root}/ledger", f"{root}/transactions"
-    return MonthlyLedger(ledger, model, store_by_month(raw.select(*LEDGER_COLUMNS), ledger),
-                         store_by_month(transactions(raw, rules), model))
+    schema = store_by_month(raw.select(*LEDGER_COLUMNS), ledger)
+    stored = read_months(raw.sparkSession, ledger, schema)
+    return MonthlyLedger(ledger, model, schema, store_by_month(transactions(stored, rules), model, in_place=True))
 
 
 def monthly_figures(model: DataFrame, suffix: str) -> DataFrame:
@@ -56,27 +58,29 @@ def refresh_touched_months(spark: SparkSession, stored: MonthlyLedger, payloads:
     """Apply every record of the payloads in place, and report how the monthly figures moved.
 
     An id is touched if the load upserts it, changed or not. Only months that hold a touched
-    row before or after the load are read whole and rewritten. The report has a row for each
-    budget and month with a touched row of the model; figures are NULL where the monthly
-    report has no row.
+    row before or after the load are rewritten; those of the model are made from the ledger's.
+    The report has a row for each budget and month with a touched row of the model; figures are
+    NULL where the monthly report has no row.
     """
     work = run_dir(spark, "monthly-refresh")
-    records = envelopes.applicable(load_records(payloads, loaded_at))
+    # Payloads that landed twice stay in: a copy can't change which record is the last.
+    records = envelopes.applicable(envelopes.conform_raw(
+        envelopes.envelope_records(envelopes.parse_items(payloads)), loaded_at))
     write_table(ingest.latest_records(records).select(*LEDGER_COLUMNS), f"{work}/upserts")
     upserts = spark.read.parquet(f"{work}/upserts")
-    write_table(transactions(upserts, rules), f"{work}/model_rows")
-    fresh = spark.read.schema(stored.model_schema).parquet(f"{work}/model_rows")
 
     model = stored.model(spark)
     write_table(model.select("id", *PLACE).join(upserts.select("id"), "id", "left_semi").select(*PLACE)
-                .unionByName(fresh.select(*PLACE)).filter(F.col(MONTH).isNotNull()).distinct(), f"{work}/places")
+                .unionByName(transactions(upserts, rules).select(*PLACE)).distinct(), f"{work}/places")
     places = spark.read.parquet(f"{work}/places")
-    touched = in_months([r[MONTH] for r in places.select(MONTH).distinct().collect()])
-    write_table(monthly_figures(model.filter(touched), "before"), f"{work}/before")
+    months = [r[MONTH] for r in places.select(MONTH).distinct().collect()]
+    places = places.filter(F.col(MONTH).isNotNull())
+    write_table(monthly_figures(model.filter(in_months(months)), "before"), f"{work}/before")
 
-    replace_rows(spark, stored.model_path, stored.model_schema, upserts, fresh)
     replace_rows(spark, stored.ledger_path, stored.ledger_schema, upserts, upserts)
+    ledger = read_months(spark, stored.ledger_path, stored.ledger_schema).filter(in_months(months))
+    rewrite_months(spark, stored.model_path, stored.model_schema, months, transactions(ledger, rules))
 
-    after = monthly_figures(stored.model(spark).filter(touched), "after")
+    after = monthly_figures(stored.model(spark).filter(in_months(months)), "after")
     return (places.join(spark.read.parquet(f"{work}/before"), PLACE, "left").join(after, PLACE, "left")
             .select(*PLACE, "spend_before", "spend_after", "income_before", "income_after"))

@@ -151,6 +151,25 @@ def test_monthly_figures_are_those_of_the_reports(spark, small_dir):
                 assert r[f"{kind}_{suffix}"] == monthly.get((r["budget_id"], r["year_month"]))
 
 
+def test_months_are_rewritten_in_turns_when_many_ids_are_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(month_table, "MAX_REPLACED", 3)
+    assert month_table.rewrites({"2025-01": 2, "2025-02": 1, None: 9, "2025-03": 1}) == [["2025-01", "2025-02"], ["2025-03"], [None]]
+    rows = spark.range(60).selectExpr("string(id) id", "add_months(date'2025-01-03', int(id % 6)) date", "0 version")
+    path = str(tmp_path / "t")
+    schema = month_table.store_by_month(rows, path)
+    moved = rows.filter("int(id) % 4 = 0").selectExpr("id", "add_months(date, 1) date", "1 version")
+    month_table.replace_rows(spark, path, schema, moved, moved)
+    found = month_table.read_months(spark, path, schema).select("id", "date", "version").collect()
+    assert sorted(found) == sorted(rows.filter("int(id) % 4 > 0").union(moved).collect())
+
+
+def test_stored_rows_are_not_shuffled_when_another_table_is_made_from_them(spark, tmp_path):
+    rows = spark.range(500).selectExpr("string(id) id", "add_months(date'2025-01-03', int(id % 5)) date")
+    schema = month_table.store_by_month(rows.repartition(4), str(tmp_path / "a"))
+    month_table.store_by_month(month_table.read_months(spark, str(tmp_path / "a"), schema), str(tmp_path / "b"), in_place=True)
+    assert [len(spark.read.parquet(str(tmp_path / t)).inputFiles()) for t in "ab"] == [5, 5]
+
+
 def test_a_month_that_loses_all_rows_is_empty(spark, tmp_path):
     rows = spark.sql("select id, to_date(day) date from values ('a', '2025-01-05'), ('b', '2025-02-01'), ('c', null) t(id, day)")
     path = str(tmp_path / "t")
