@@ -160,3 +160,17 @@ def test_bad_bodies_and_dates(spark):
     ok = envelopes.applicable(envelopes.conform_raw(envelopes.read_envelopes(payloads), t0))
     assert [r["id"] for r in ok.collect()] == ["ok"]
     assert ok.filter(F.col("date") == dt.date(2025, 6, 1)).count() == 1
+
+
+def test_recent_records_leave_other_days_where_they_are(spark):
+    blank = {f.name: None for f in LEDGER.fields}
+
+    def table(rows):
+        return spark.createDataFrame([tuple((blank | {"id": i, "date": d and dt.date(2025, 6, d), "memo": m}).values())
+                                      for i, d, m in rows], LEDGER)
+
+    ledger = table([("a", 1, "old"), ("b", 1, "kept"), ("c", 2, "kept"), ("d", None, "old"), ("e", None, "kept"), (None, 1, "kept")])
+    winners = table([("a", 20, "new"), ("d", 21, "new"), ("f", 2, "new")])
+    merged = ingest.upsert_recent(ledger, winners)
+    assert sorted(map(repr, merged.collect())) == sorted(map(repr, ingest.upsert(ledger, winners).collect()))
+    assert {r["id"] for r in merged.filter("memo = 'new'").collect()} == {"a", "d", "f"}
