@@ -1,19 +1,29 @@
 """Daily CSV archive: one folder per budget and day, ``budget_id=/year=/month=/day=``.
 
 Each export overwrites the folders of the days in its window with the rows it
-has for them. Dynamic partition overwrite replaces exactly the day folders that
-receive rows; a folder of the window that still holds rows but gets none any more
-is overwritten with a header alone, so its stale rows are gone. Days outside the
-window are never touched. ``repair_archive`` finds the folders that edits older than
+has for them. Exactly the day folders that receive rows are replaced; a folder of
+the window that still holds rows but gets none any more is overwritten with a header
+alone, so its stale rows are gone. Days outside the window are never touched. ``repair_archive`` finds the folders that edits older than
 the window have made wrong, and rewrites those. The header is the sorted list of the
 transaction field names; partition values are zero-padded text. Folder lists stay in
 Spark tables: a job's work on the driver doesn't grow with budgets or days.
+
+An archive has very many small folders. On a disk, tasks put each folder's one file
+straight in its place, since Spark's writer starts a process for every folder and file
+that it makes there and moves them one by one at the end. Spark's writer serves all
+other stores, and folders with files that this module didn't write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +38,9 @@ PARTITIONS = ["budget_id", "year", "month", "day"]
 HEADER = sorted(TRANSACTION_FIELDS)
 READ_BACK = ["budget_id", "year", "month", "day", "id", "date", "amount", "cleared",
              "deleted", "payee_name", "category_name", "memo"]
+#: The file of a day folder that a task has written itself.
+DAY_FILE = "part-day.csv"
+KEEP_SPACE = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def csv_rows(state: DataFrame) -> DataFrame:
@@ -45,27 +58,105 @@ def folder_date() -> Column:
     return F.make_date(*[F.col(c).cast("int") for c in ("year", "month", "day")])
 
 
+def _on_disk(spark: SparkSession, path: str) -> str | None:
+    """The path by which tasks can open a folder themselves; None if it isn't on a disk."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    uri = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _in_folders(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """The rows that fall in the day folders of a list."""
+    listed = folders.select(*[F.col(c).alias(f"listed_{c}") for c in PARTITIONS])
+    return rows.join(listed, [F.col(c).eqNullSafe(F.col(f"listed_{c}")) for c in PARTITIONS], "left_semi")
+
+
+def _write_in_place(lines: DataFrame, path: str) -> DataFrame:
+    """Overwrite day folders with a header and their lines; returns the folders left to Spark's writer.
+
+    ``lines`` has the partition columns and ``line``, which is null where a folder gets the header alone.
+    A file appears whole or not at all, and a task that runs again writes the same files again.
+    """
+    spark = lines.sparkSession
+    root = _on_disk(spark, path)
+    if root is None:
+        return lines.select(*PARTITIONS).distinct()
+
+    def folder_name(column: str, value: str | None) -> str:
+        # As Spark names partition folders.
+        text = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda c: f"%{ord(c[0]):02X}", value or "")
+        return f"{column}={text or '__HIVE_DEFAULT_PARTITION__'}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        for day, of_day in groupby(rows, key=lambda row: row[:-1]):
+            folder = os.path.join(root, *map(folder_name, PARTITIONS, day))
+            os.makedirs(folder, exist_ok=True)
+            if set(os.listdir(folder)) - {DAY_FILE}:
+                yield pa.RecordBatch.from_pydict({c: pa.array([v], pa.string()) for c, v in zip(PARTITIONS, day, strict=True)})
+                continue
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            with open(unfinished, "wb") as file:
+                file.write(f"{','.join(HEADER)}\n".encode())
+                file.writelines(row[-1] + b"\n" for row in of_day if row[-1] is not None)
+            os.replace(unfinished, f"{folder}/{DAY_FILE}")
+
+    os.makedirs(root, exist_ok=True)
+    left = f"{run_dir(spark, 'day-folders')}/left"
+    (lines.select(*PARTITIONS, "line").repartition(*PARTITIONS).sortWithinPartitions(*PARTITIONS)
+     .mapInArrow(write, ", ".join(f"{c} string" for c in PARTITIONS)).write.parquet(left))
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(left)
+
+
 def write_day_folders(rows: DataFrame, path: str) -> None:
     """Overwrite the day folders that ``rows`` (from ``csv_rows``) fall in, and no others."""
+    line = F.to_csv(F.struct(*HEADER), KEEP_SPACE).cast("binary")
+    left = _write_in_place(rows.select(*PARTITIONS, line.alias("line")), path)
+    if not left.isEmpty():
+        swap_day_folders(_in_folders(rows, left), path)
+
+
+def swap_day_folders(rows: DataFrame, path: str) -> None:
+    """``write_day_folders`` for any store and whatever files the folders hold, by Spark's writer."""
     # One file per day folder: rows are rebalanced by the partition columns, and
     # adaptive execution splits a hot budget-day over several tasks.
     (rows.hint("rebalance", *PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).partitionBy(*PARTITIONS).csv(path))
+     .option("header", True).options(**KEEP_SPACE).partitionBy(*PARTITIONS).csv(path))
 
 
 def empty_day_folders(folders: DataFrame, path: str) -> None:
     """Overwrite each day folder of a list with the header line alone."""
-    (folders.select(F.lit(",".join(HEADER)).alias("value"), *PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).text(path))
+    left = _write_in_place(folders.select(*PARTITIONS, F.lit(None).cast("binary").alias("line")), path)
+    if not left.isEmpty():
+        (left.select(F.lit(",".join(HEADER)).alias("value"), *PARTITIONS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).text(path))
+
+
+def _from_path(column: str) -> Column:
+    """A partition column's value, from the names of the folders that a file lies in."""
+    names = "".join(f"/{c}=([^/]*)" for c in PARTITIONS) + "/[^/]*$"
+    value = F.regexp_extract("_metadata.file_path", names, PARTITIONS.index(column) + 1)
+    # Spark escapes a value in its folder's name, and that name in the path.
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(~value.isin("", "__HIVE_DEFAULT_PARTITION__"), value).alias(column)
+
+
+def read_folders(spark: SparkSession, path: str) -> DataFrame:
+    """All archived rows, every field as text.
+
+    Spark's own discovery of partitions takes time that grows with the square of the number of folders.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in HEADER])
+    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+            .option("recursiveFileLookup", True).csv(path).select(*HEADER, *[_from_path(c) for c in PARTITIONS]))
 
 
 def read_archive(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
     """The archived rows of a range of days, every field as text; only the folders of those days are read."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in HEADER + PARTITIONS])
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True).csv(path)
-            .filter(folder_date().between(F.lit(first), F.lit(last))))
+    return read_folders(spark, path).filter(folder_date().between(F.lit(first), F.lit(last)))
 
 
 def export_daily_csv(spark: SparkSession, state: DataFrame, path: str, as_of,
@@ -127,15 +218,11 @@ def repair_archive(spark: SparkSession, state: DataFrame, path: str, first: dt.d
     write_day_folders(current.limit(0), path)
     stale_folders(read_archive(spark, path, first, last), current).write.parquet(f"{work}/stale")
     stale = spark.read.parquet(f"{work}/stale")
-    wrong = stale.select(*[F.col(c).alias(f"stale_{c}") for c in PARTITIONS])
-    same_folder = [F.col(c).eqNullSafe(F.col(f"stale_{c}")) for c in PARTITIONS]
-    write_day_folders(current.join(wrong, same_folder, "left_semi"), path)
+    write_day_folders(_in_folders(current, stale), path)
     empty_day_folders(stale.filter("n_after = 0"), path)
     return stale.select("budget_id", folder_date().alias("day"), "n_before", "n_after", "n_kept")
 
 
 def read_daily_csv(spark: SparkSession, path: str) -> DataFrame:
     """Exported rows as text, partition values kept zero-padded."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in HEADER + PARTITIONS])
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .csv(path).select(*READ_BACK))
+    return read_folders(spark, path).select(*READ_BACK)

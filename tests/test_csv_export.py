@@ -93,3 +93,44 @@ def test_repair_fills_an_archive_that_is_missing(spark):
     repaired = csv_export.repair_archive(spark, state, path, dt.date(2025, 6, 1), dt.date(2025, 6, 30)).collect()
     assert [tuple(r) for r in repaired] == [("b1", dt.date(2025, 6, 2), 0, 2, 0)]
     assert set(_read(spark, path)) == {"r1", "r2"}
+
+
+def test_day_folders_are_written_in_place(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-place-"), "daily")
+    # Made-up budgets with characters that folder names can't hold, and one without a name.
+    budgets = ["plain", "a/b=c:%41 'é'?+ &", None]
+    memos = [(f"m{n}", budgets[n % 3], f"2025-06-0{1 + n % 2}", memo) for n, memo in enumerate([*MEMOS, "", None])]
+    rows = csv_export.csv_rows(_state(spark, memos))
+    csv_export.write_day_folders(rows, path)
+    csv_export.swap_day_folders(rows, f"{path}-by-spark")
+
+    def texts(root):
+        found = {}
+        for name in glob.glob(f"{root}/budget_id=*/**/part-*", recursive=True):
+            with open(name, "rb") as file:
+                found[os.path.relpath(os.path.dirname(name), root)] = sorted(file.read().split(b"\n"))
+        return found
+
+    assert len(texts(path)) == 6 and texts(path) == texts(f"{path}-by-spark")
+    assert [names for _, _, names in os.walk(path) if names] == [["part-day.csv"]] * 6
+    read = csv_export.read_folders(spark, path).select("id", "budget_id", "year", "month", "day").collect()
+    assert sorted(map(tuple, read)) == sorted((i, b, *day.split("-")) for i, b, day, _ in memos)
+
+
+def test_folders_with_other_files_are_replaced_whole(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-other-"), "daily")
+    old = [("kept", "b1", "2025-06-01", "x"), ("old", "b1", "2025-06-02", "x"), ("gone", "b1", "2025-06-03", "x")]
+    csv_export.swap_day_folders(csv_export.csv_rows(_state(spark, old)), path)
+    new = [("new", "b1", "2025-06-02", "y"), ("first", "b2", "2025-06-02", "y")]
+    csv_export.export_daily_csv(spark, _state(spark, new), path, "2025-06-10", 8)
+    assert set(_read(spark, path)) == {"kept", "new", "first"}
+
+
+def test_a_read_opens_only_the_days_asked_for(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-days-"), "daily")
+    csv_export.write_day_folders(csv_export.csv_rows(_state(spark, [
+        (f"r{n}", "b1", f"2025-06-{n:02d}", "x") for n in range(1, 31)])), path)
+    rows = csv_export.read_archive(spark, path, dt.date(2025, 6, 2), dt.date(2025, 6, 3))
+    # Opening this file of another day would now fail.
+    os.remove(f"{path}/budget_id=b1/year=2025/month=06/day=20/part-day.csv")
+    assert {r["id"] for r in rows.collect()} == {"r2", "r3"}
